@@ -1,0 +1,215 @@
+"""Ready-made jobs over a folder of input tables.
+
+Each job takes a session and the folder holding the tables (``tag_catalog``,
+``tag_changes``, ``raw_entries``, ``catalog_yaml``, ``tag_queries``,
+``word_queries`` as ``<name>.parquet``) and returns a DataFrame.  Jobs that
+persist a catalog write it to a new snapshot under the session's checkpoint
+folder and return the snapshot as read back.
+"""
+
+from __future__ import annotations
+
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tagloom.operators import clean, fold, merge, ranked, search
+from tagloom.sources.snapshots import snapshot
+from tagloom.sources.tables import read_table
+
+AS_OF = datetime(2025, 7, 1, tzinfo=timezone.utc)
+
+
+# ---- inputs -------------------------------------------------------------------------
+
+def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog snapshot in canonical form."""
+    return clean.clean_catalog(read_table(spark, data_dir, "tag_catalog"))
+
+
+def changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The applicable change log (one row per seq, keyed rows only)."""
+    return clean.clean_changes(read_table(spark, data_dir, "tag_changes"))
+
+
+def _change_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes(spark, data_dir).select("seq", "item_id", "tags", "overwrite")
+
+
+def _folded(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fold.fold_changes(catalog(spark, data_dir), _change_rows(spark, data_dir))
+
+
+# ---- validation and quarantine ----------------------------------------------------------
+
+def catalog_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog(spark, data_dir)
+
+
+def changes_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes(spark, data_dir)
+
+
+def changes_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean.reject_changes(read_table(spark, data_dir, "tag_changes"))
+
+
+def item_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean.entry_keys(read_table(spark, data_dir, "raw_entries"))
+
+
+def parse_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean.entry_tags(read_table(spark, data_dir, "raw_entries"))
+
+
+def raw_entries_to_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean.entries_to_changes(read_table(spark, data_dir, "raw_entries"))
+
+
+def raw_entries_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean.reject_entries(read_table(spark, data_dir, "raw_entries"))
+
+
+# ---- exact-tag search -------------------------------------------------------------------
+
+def item_lookup(spark: SparkSession, data_dir: str, item_id: str = "q7") -> DataFrame:
+    return search.item_lookup(catalog(spark, data_dir), item_id)
+
+
+def has_tag(spark: SparkSession, data_dir: str, tag: str = "invoice table") -> DataFrame:
+    return search.has_tag(catalog(spark, data_dir), tag)
+
+
+def tag_substring(spark: SparkSession, data_dir: str, text: str = "cache") -> DataFrame:
+    return search.tag_substring(catalog(spark, data_dir), text)
+
+
+SEARCH_TERMS = ["invoice table", "replica snapshot", "dashboard"]
+
+
+def search_any(spark: SparkSession, data_dir: str, terms: list[str] | None = None) -> DataFrame:
+    return search.search_any(catalog(spark, data_dir), terms or SEARCH_TERMS)
+
+
+def search_any_ordered(spark: SparkSession, data_dir: str,
+                       terms: list[str] | None = None) -> DataFrame:
+    return search.search_any_ordered(catalog(spark, data_dir), terms or SEARCH_TERMS)
+
+
+def search_any_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return search.search_any_batch(catalog(spark, data_dir),
+                                   read_table(spark, data_dir, "tag_queries"))
+
+
+def related_items(spark: SparkSession, data_dir: str, item_id: str = "q11") -> DataFrame:
+    return search.related_items(catalog(spark, data_dir), item_id)
+
+
+# ---- ranked word search -----------------------------------------------------------------
+
+WORDS = "migration cpu secondary"
+
+
+def match_phrase(spark: SparkSession, data_dir: str, text: str = WORDS) -> DataFrame:
+    return ranked.match_phrase(catalog(spark, data_dir), text)
+
+
+def match_same_tag(spark: SparkSession, data_dir: str, text: str = WORDS) -> DataFrame:
+    return ranked.match_same_tag(catalog(spark, data_dir), text)
+
+
+def match_all_words(spark: SparkSession, data_dir: str, text: str = WORDS) -> DataFrame:
+    return ranked.match_all_words(catalog(spark, data_dir), text)
+
+
+def match_most_words(spark: SparkSession, data_dir: str, text: str = WORDS) -> DataFrame:
+    return ranked.match_most_words(catalog(spark, data_dir), text)
+
+
+def match_any_word(spark: SparkSession, data_dir: str, text: str = WORDS) -> DataFrame:
+    return ranked.match_any_word(catalog(spark, data_dir), text)
+
+
+def search_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ranked.search_ranked(catalog(spark, data_dir),
+                                read_table(spark, data_dir, "word_queries"))
+
+
+def search_ranked_top10(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ranked.search_ranked_top(catalog(spark, data_dir),
+                                    read_table(spark, data_dir, "word_queries"), 10)
+
+
+# ---- merges -----------------------------------------------------------------------------
+
+def items_existing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merge.items_existing(_change_rows(spark, data_dir), catalog(spark, data_dir))
+
+
+def items_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merge.items_missing(_change_rows(spark, data_dir), catalog(spark, data_dir))
+
+
+def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean.latest_change_per_item(_change_rows(spark, data_dir))
+
+
+def tags_insert(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merge.tags_insert(catalog(spark, data_dir), _latest(spark, data_dir))
+
+
+def tags_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merge.tags_overwrite(catalog(spark, data_dir), _latest(spark, data_dir))
+
+
+def tags_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merge.tags_append(catalog(spark, data_dir), _latest(spark, data_dir))
+
+
+def tags_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merge.tags_upsert(catalog(spark, data_dir), _latest(spark, data_dir))
+
+
+# ---- folds ------------------------------------------------------------------------------
+
+def changes_fold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog after the whole change log, written as a new snapshot."""
+    return snapshot(_folded(spark, data_dir), "changes-fold")
+
+
+def catalog_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A catalog built from the change log alone, written as a new snapshot."""
+    return snapshot(fold.fold_changes(None, _change_rows(spark, data_dir)), "bulk-load")
+
+
+def catalog_as_of(spark: SparkSession, data_dir: str, moment: datetime = AS_OF) -> DataFrame:
+    """The catalog as it stood at ``moment``: only changes that arrived before it apply."""
+    before = (changes(spark, data_dir).where(F.col("arrived_at") < F.lit(moment))
+              .select("seq", "item_id", "tags", "overwrite"))
+    return fold.fold_changes(catalog(spark, data_dir), before)
+
+
+def catalog_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items whose list the change log altered, with old and new lists."""
+    return fold.diff(catalog(spark, data_dir), _folded(spark, data_dir))
+
+
+def raw_entries_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog after every typed entry, written as a new snapshot."""
+    entries = clean.applicable_entries(read_table(spark, data_dir, "raw_entries"))
+    return snapshot(fold.fold_changes(catalog(spark, data_dir), entries), "entries")
+
+
+def search_after_fold(spark: SparkSession, data_dir: str) -> DataFrame:
+    return search.search_any_batch(_folded(spark, data_dir),
+                                   read_table(spark, data_dir, "tag_queries"))
+
+
+def ranked_search_after_fold(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ranked.search_ranked(_folded(spark, data_dir),
+                                read_table(spark, data_dir, "word_queries"))
+
+
+def snapshot_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    return snapshot(catalog(spark, data_dir), "catalog")
