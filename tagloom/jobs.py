@@ -14,7 +14,9 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.operators import clean, fold, merge, ranked, search
+from tagloom.operators import clean, fold, merge, ranked, search, stats
+from tagloom.session import fresh_path
+from tagloom.sources import yaml_files
 from tagloom.sources.snapshots import snapshot
 from tagloom.sources.tables import read_table
 
@@ -213,3 +215,54 @@ def ranked_search_after_fold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_write(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot(catalog(spark, data_dir), "catalog")
+
+
+# ---- statistics -------------------------------------------------------------------------
+
+def tag_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.tag_item_counts(read_table(spark, data_dir, "tag_catalog"))
+
+
+def distinct_tags_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.distinct_tags_approx(read_table(spark, data_dir, "tag_catalog"))
+
+
+def top_tags_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.top_tags_approx(catalog(spark, data_dir))
+
+
+def catalog_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.catalog_profile(read_table(spark, data_dir, "tag_catalog"))
+
+
+def most_changed_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.most_changed_items(read_table(spark, data_dir, "tag_changes"))
+
+
+# ---- YAML folders -----------------------------------------------------------------------
+
+def _yaml_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "catalog_yaml")
+
+
+def yaml_catalog_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the YAML files, set invalid ones aside, and snapshot the loaded catalog."""
+    files = _yaml_files(spark, data_dir)
+    yaml_files.load_errors(files).write.parquet(fresh_path(spark, "yaml-rejects"))
+    return snapshot(yaml_files.load_catalog(files), "yaml-load")
+
+
+def yaml_load_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return yaml_files.load_errors(_yaml_files(spark, data_dir))
+
+
+def yaml_catalog_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the catalog to a new YAML folder and return the folder as read back."""
+    path = yaml_files.export_catalog(catalog(spark, data_dir), fresh_path(spark, "yaml-export"))
+    return yaml_files.load_catalog(yaml_files.read_folder(spark, path))
+
+
+def yaml_snapshot_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items whose lists differ between the YAML files and the Parquet snapshot."""
+    left = yaml_files.load_catalog(_yaml_files(spark, data_dir))
+    return fold.reconcile(left, catalog(spark, data_dir), "yaml_tags", "snapshot_tags")
