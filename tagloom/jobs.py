@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.operators import clean, fold, merge, ranked, search, stats
+from tagloom.schema import RANKED_HITS, SEARCH_HITS, TABLES
 from tagloom.session import fresh_path
+from tagloom.streaming import catalog_stream, search_stream
 from tagloom.sources import yaml_files
 from tagloom.sources.snapshots import snapshot
 from tagloom.sources.tables import read_table
@@ -266,3 +268,53 @@ def yaml_snapshot_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items whose lists differ between the YAML files and the Parquet snapshot."""
     left = yaml_files.load_catalog(_yaml_files(spark, data_dir))
     return fold.reconcile(left, catalog(spark, data_dir), "yaml_tags", "snapshot_tags")
+
+
+# ---- streams ----------------------------------------------------------------------------
+
+def _table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1):
+    """A table's file(s) read as a stream with the declared schema, in file order."""
+    return (spark.readStream.schema(TABLES[name])
+            .option("pathGlobFilter", f"{name}.parquet")
+            .option("maxFilesPerTrigger", files_per_batch)
+            .parquet(data_dir))
+
+
+def changes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold the change log, read as a stream, into per-batch snapshots; return the last."""
+    root = fresh_path(spark, "changes-stream")
+    start = catalog(spark, data_dir)
+    q = catalog_stream.start_catalog_stream(
+        _table_stream(spark, data_dir, "tag_changes"), start, root, catalog_stream.prepare_changes)
+    q.awaitTermination()
+    return catalog_stream.current_catalog(spark, root, start)
+
+
+def raw_entries_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold typed entries, read as a stream, into per-batch snapshots; return the last."""
+    root = fresh_path(spark, "entries-stream")
+    start = catalog(spark, data_dir)
+    q = catalog_stream.start_catalog_stream(
+        _table_stream(spark, data_dir, "raw_entries"), start, root, catalog_stream.prepare_entries)
+    q.awaitTermination()
+    return catalog_stream.current_catalog(spark, root, start)
+
+
+def search_any_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer exact-tag searches read as a stream; return the output table."""
+    root = fresh_path(spark, "search-stream")
+    q = search_stream.start_search_stream(
+        _table_stream(spark, data_dir, "tag_queries"), catalog(spark, data_dir),
+        search.search_any_batch, root)
+    q.awaitTermination()
+    return search_stream.hits(spark, root, SEARCH_HITS)
+
+
+def search_ranked_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer ranked word searches read as a stream; return the output table."""
+    root = fresh_path(spark, "ranked-stream")
+    q = search_stream.start_search_stream(
+        _table_stream(spark, data_dir, "word_queries"), catalog(spark, data_dir),
+        ranked.search_ranked, root)
+    q.awaitTermination()
+    return search_stream.hits(spark, root, RANKED_HITS)

@@ -42,6 +42,23 @@ WORD_QUERIES = T.StructType([
     T.StructField("text", T.StringType()),
 ])
 
+SEARCH_HITS = T.StructType([
+    T.StructField("query_id", T.LongType()),
+    T.StructField("item_id", T.StringType()),
+    T.StructField("tags", STRINGS),
+    T.StructField("first_term", T.IntegerType()),
+    T.StructField("rank", T.IntegerType()),
+])
+
+RANKED_HITS = T.StructType([
+    T.StructField("query_id", T.LongType()),
+    T.StructField("item_id", T.StringType()),
+    T.StructField("tags", STRINGS),
+    T.StructField("tier", T.IntegerType()),
+    T.StructField("matched", T.IntegerType()),
+    T.StructField("rank", T.IntegerType()),
+])
+
 TABLES = {
     "tag_catalog": CATALOG,
     "tag_changes": CHANGES,
