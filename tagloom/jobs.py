@@ -14,7 +14,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.operators import clean, fold, merge, ranked, search, stats
+from tagloom.operators import clean, fold, groups, merge, ranked, search, stats
 from tagloom.schema import RANKED_HITS, SEARCH_HITS, TABLES
 from tagloom.session import fresh_path
 from tagloom.streaming import catalog_stream, search_stream
@@ -318,3 +318,9 @@ def search_ranked_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         ranked.search_ranked, root)
     q.awaitTermination()
     return search_stream.hits(spark, root, RANKED_HITS)
+
+
+# ---- groups and audit -------------------------------------------------------------------
+
+def related_item_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return groups.related_groups(catalog(spark, data_dir))
