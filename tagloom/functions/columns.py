@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 # A word is a maximal run of characters other than space, tab, CR and LF.
 WORD_PATTERN = r"[^ \t\r\n]+"
 
-EMPTY_TAGS = F.array().cast("array<string>")
+def empty_tags() -> Column:
+    """An empty tag list literal."""
+    return F.array().cast("array<string>")
 
 
 def _col(c: Column | str) -> Column:
@@ -26,7 +28,7 @@ def clean_tags(tags: Column | str) -> Column:
     Order, repeats, case and white space of the remaining tags are kept.
     """
     tags = _col(tags)
-    return F.coalesce(F.filter(tags, lambda t: t.isNotNull()), EMPTY_TAGS)
+    return F.coalesce(F.filter(tags, lambda t: t.isNotNull()), empty_tags())
 
 
 def item_key(number: Column | str) -> Column:
@@ -78,7 +80,7 @@ def append_unseen(old: Column | str, new: Column | str) -> Column:
     A null ``new`` leaves ``old`` unchanged.
     """
     old, new = _col(old), _col(new)
-    xs = F.concat(old, F.coalesce(new, EMPTY_TAGS))
+    xs = F.concat(old, F.coalesce(new, empty_tags()))
     n_old = F.size(old)
     return F.filter(xs, lambda t, i: (i < n_old) | (F.array_position(xs, t) == i + 1))
 

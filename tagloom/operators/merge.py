@@ -23,12 +23,14 @@ from tagloom.plans.skew import split_heavy_join
 
 def items_existing(changes: DataFrame, catalog: DataFrame) -> DataFrame:
     """Changes whose item is already in the catalog (they overwrite or append)."""
-    return split_heavy_join(changes, catalog.select("item_id"), "item_id", "left_semi")
+    hits = split_heavy_join(changes, catalog.select("item_id"), "item_id", "left_semi")
+    return hits.select(*changes.columns)
 
 
 def items_missing(changes: DataFrame, catalog: DataFrame) -> DataFrame:
     """Changes whose item is new to the catalog (they create items)."""
-    return split_heavy_join(changes, catalog.select("item_id"), "item_id", "left_anti")
+    new = split_heavy_join(changes, catalog.select("item_id"), "item_id", "left_anti")
+    return new.select(*changes.columns)
 
 
 def _outer(catalog: DataFrame, incoming: DataFrame) -> DataFrame:
