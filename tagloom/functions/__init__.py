@@ -3,7 +3,10 @@
 from tagloom.functions.columns import (
     append_unseen,
     clean_tags,
+    contains_within_one,
+    first_held,
     first_term,
+    item_words,
     item_key,
     parse_tags,
     tag_words,
@@ -13,7 +16,10 @@ from tagloom.functions.columns import (
 __all__ = [
     "append_unseen",
     "clean_tags",
+    "contains_within_one",
+    "first_held",
     "first_term",
+    "item_words",
     "item_key",
     "parse_tags",
     "tag_words",

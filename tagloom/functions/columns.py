@@ -85,9 +85,34 @@ def append_unseen(old: Column | str, new: Column | str) -> Column:
     return F.filter(xs, lambda t, i: (i < n_old) | (F.array_position(xs, t) == i + 1))
 
 
+def first_held(terms: Column, tags: Column | str) -> Column:
+    """The earliest term of ``terms`` that the (null-free) tag list holds; null if none.
+
+    ``array_intersect`` keeps the order of its first argument, so its first
+    element is the earliest held term.
+    """
+    return F.element_at(F.array_intersect(terms, _col(tags)), 1)
+
+
 def first_term(tags: Column | str, terms: Column) -> Column:
     """Smallest 1-based position in ``terms`` of a term the tag list holds; null if none."""
-    tags = _col(tags)
-    return F.array_min(
-        F.transform(tags, lambda t: F.nullif(F.array_position(terms, t), F.lit(0)))
-    ).cast("int")
+    return F.nullif(F.array_position(terms, first_held(terms, tags)), F.lit(0)).cast("int")
+
+
+def item_words(tags: Column | str) -> Column:
+    """The distinct words of all of an item's tags, in order of first appearance.
+
+    Words never contain a line feed, so the tags are joined with one and
+    split in a single pass.
+    """
+    return F.array_distinct(tag_words(F.array_join(_col(tags), "\n")))
+
+
+def contains_within_one(tags: Column | str, text: str) -> Column:
+    """True if some tag contains ``text`` as a contiguous substring.
+
+    Tags are joined with a separator character that ``text`` does not hold,
+    so a match can never span two tags.
+    """
+    sep = next(c for c in "\n\x00\x01\x02\x03" if c not in text)
+    return F.array_join(_col(tags), sep).contains(F.lit(text))

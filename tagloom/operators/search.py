@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.functions.columns import first_term
+from tagloom.functions.columns import contains_within_one, first_term
 from tagloom.plans.broadcast import join_small
 from tagloom.plans.ordinal import number_rows
 
@@ -35,7 +35,7 @@ def has_tag(catalog: DataFrame, tag: str) -> DataFrame:
 
 def tag_substring(catalog: DataFrame, text: str) -> DataFrame:
     """Items with a tag containing ``text`` as a contiguous substring (case counts)."""
-    return catalog.where(F.exists("tags", lambda t: t.contains(F.lit(text))))
+    return catalog.where(contains_within_one("tags", text))
 
 
 def search_any(catalog: DataFrame, terms: list[str]) -> DataFrame:
@@ -56,31 +56,30 @@ def search_any_ordered(catalog: DataFrame, terms: list[str]) -> DataFrame:
 
 
 def query_terms(queries: DataFrame) -> DataFrame:
-    """One row per (query, distinct non-null term), with the query's whole term list."""
-    return (queries.where(F.col("terms").isNotNull())
-            .select("query_id", "terms",
-                    F.explode(F.array_distinct(F.filter("terms", lambda t: t.isNotNull())))
-                    .alias("tag")))
+    """One row per (query, distinct non-null term) with the term's first 1-based position."""
+    terms = queries.select("query_id", F.posexplode("terms").alias("pos", "tag"))
+    return (terms.where(F.col("tag").isNotNull())
+            .groupBy("query_id", "tag").agg((F.min("pos") + 1).cast("int").alias("pos")))
 
 
 def search_any_hits(catalog: DataFrame, queries: DataFrame) -> DataFrame:
     """(query_id, item_id, tags, first_term) for every item holding a term of a query.
 
-    Each item's distinct tags meet the query terms in an equi-join; exactly
-    one tag of an item gives the earliest matched term, and only that row is
-    kept, so each (query, item) appears once without an aggregation.
+    Each item's distinct tags meet the query terms in an equi-join (the terms
+    are broadcast after a size check); a partial aggregation per (query, item)
+    keeps the earliest term position, and an item's rows are adjacent, so it
+    collapses them before the shuffle.
     """
-    items = catalog.select("item_id", "tags", F.explode(F.array_distinct("tags")).alias("tag"))
+    # explode_outer: no filter is inferred and pushed below, so nothing is computed twice.
+    items = catalog.select("item_id", "tags", F.explode_outer(F.array_distinct("tags")).alias("tag"))
     joined = join_small(items, query_terms(queries), "tag")
-    first = first_term("tags", F.col("terms"))
-    return (joined.withColumn("first_term", first)
-            .where(F.array_position("terms", F.col("tag")) == F.col("first_term"))
-            .select("query_id", "item_id", "tags", "first_term"))
+    return joined.groupBy("query_id", "item_id").agg(
+        F.first("tags").alias("tags"), F.min("pos").alias("first_term"))
 
 
 def search_any_batch(catalog: DataFrame, queries: DataFrame) -> DataFrame:
     """Answer a whole table of any-of-terms searches, ranked within each query."""
-    hits = search_any_hits(catalog, queries)
+    hits = search_any_hits(catalog, queries).select("query_id", "item_id", "tags", "first_term")
     return number_rows(hits, ["query_id"], ["first_term", "item_id"]).select(
         "query_id", "item_id", "tags", "first_term", "rank")
 
@@ -91,5 +90,6 @@ def related_items(catalog: DataFrame, item_id: str) -> DataFrame:
     probe = (item_lookup(catalog, item_id)
              .select(F.lit(0).cast("long").alias("query_id"), F.col("tags").alias("terms")))
     hits = search_any_hits(catalog, probe).where(F.col("item_id") != F.lit(item_id))
+    hits = hits.select("item_id", "tags", "first_term")
     return number_rows(hits, [], ["first_term", "item_id"]).select(
         "item_id", "tags", "first_term", "rank")
