@@ -42,3 +42,16 @@ def components(items: dict) -> dict:
             else:
                 holder[t] = k
     return {k: find(k) for k in items}
+
+
+def history(start: dict, changes: list[tuple]) -> dict:
+    """seq -> (action, tags_after, changed), applying changes one at a time."""
+    store = {k: list(v) for k, v in start.items()}
+    out = {}
+    for seq, item_id, tags, overwrite in sorted(changes, key=lambda c: c[0]):
+        before = list(store[item_id]) if item_id in store else None
+        action = "insert" if before is None else ("overwrite" if overwrite else "append")
+        apply_one(store, item_id, tags, overwrite)
+        after = list(store[item_id])
+        out[seq] = (action, after, before is None or after != before)
+    return out

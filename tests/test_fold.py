@@ -110,3 +110,31 @@ def test_clean_changes_rules(spark):
     got = {r.seq: (r.item_id, list(r.tags), r.overwrite) for r in clean.clean_changes(raw).collect()}
     assert got == {1: ("q1", ["a"], False), 3: ("q7 ", [], False)}
     assert [r.seq for r in clean.reject_changes(raw).collect()] == [2]
+
+
+def _history(df):
+    return {r.seq: (r.action, list(r.tags_after), r.changed) for r in df.collect()}
+
+
+def test_history_hand_derived(start, log):
+    from tagloom.operators import history
+    got = _history(history.tag_history(start, log))
+    assert got == brute.history(dict(START), LOG)
+    assert got[9] == ("append", ["m"], True)
+    assert got[8] == ("insert", [], True)
+
+
+@pytest.mark.parametrize("seed", [4, 5])
+def test_history_random_logs(spark, seed):
+    from tagloom.operators import history
+    start, log = _random_log(seed)
+    s = catalog_df(spark, list(start.items()))
+    assert _history(history.tag_history(s, changes_df(spark, log), heavy_rows=20)) == \
+        brute.history(start, log)
+
+
+def test_history_on_dirty_tables(spark, odd_dir):
+    start = as_dict(inputs.catalog(spark, odd_dir))
+    log = [(r.seq, r.item_id, list(r.tags), r.overwrite)
+           for r in inputs.change_rows(spark, odd_dir).collect()]
+    assert _history(folds.tag_history(spark, odd_dir)) == brute.history(start, log)
