@@ -22,9 +22,16 @@ def change_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes(spark, data_dir).select("seq", "item_id", "tags", "overwrite")
 
 
+def fold_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change rows validated for the fold: copies kept, as the fold ignores them."""
+    rows = clean.clean_changes(read_table(spark, data_dir, "tag_changes"), keep_times=False,
+                               drop_copies=False)
+    return rows.select("seq", "item_id", "tags", "overwrite")
+
+
 def folded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog after the whole change log (not persisted)."""
-    return fold.fold_changes(catalog(spark, data_dir), change_rows(spark, data_dir))
+    return fold.fold_changes(catalog(spark, data_dir), fold_rows(spark, data_dir))
 
 
 # ---- SQL fragments (DuckDB) ------------------------------------------------------------

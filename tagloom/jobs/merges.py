@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagloom.jobs.inputs import CATALOG_CTE, CHANGES_CTE, catalog, change_rows
+from tagloom.jobs.inputs import CATALOG_CTE, CHANGES_CTE, catalog, change_rows, fold_rows
 from tagloom.operators import clean, merge
 
 
@@ -31,7 +31,8 @@ ITEMS_MISSING_SQL = (
 
 
 def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean.latest_change_per_item(change_rows(spark, data_dir))
+    # The latest change per item is the same with or without re-delivered copies.
+    return clean.latest_change_per_item(fold_rows(spark, data_dir))
 
 
 _LATEST = (

@@ -19,16 +19,20 @@ def clean_catalog(catalog: DataFrame) -> DataFrame:
 
 
 def _distinct_changes(changes: DataFrame) -> DataFrame:
-    # Rows sharing a seq are exact copies of one change, so any one of them will do.
-    return changes.dropDuplicates(["seq"])
+    # Rows sharing a seq are exact copies of one change, so removing whole-row
+    # duplicates leaves one row per seq (a hash aggregation).
+    return changes.distinct()
 
 
-def clean_changes(changes: DataFrame, keep_times: bool = True) -> DataFrame:
+def clean_changes(changes: DataFrame, keep_times: bool = True,
+                  drop_copies: bool = True) -> DataFrame:
     """The applicable change log: one row per seq, keyed rows only.
 
     A null tag list becomes ``[]``, null tags are dropped, a null overwrite
     flag is false; ``item_id`` is kept exactly as given.  Rows with a null
-    key are left out (see :func:`reject_changes`).
+    key are left out (see :func:`reject_changes`).  ``drop_copies=False``
+    keeps re-delivered copies, for consumers that are insensitive to them
+    (the fold), saving a shuffle of the whole log.
     """
     cols = [
         "seq",
@@ -39,13 +43,15 @@ def clean_changes(changes: DataFrame, keep_times: bool = True) -> DataFrame:
     if keep_times:
         cols += ["entered_at", "arrived_at"]
     keyed = changes.where(F.col("item_id").isNotNull())
-    return _distinct_changes(keyed).select(*cols)
+    if drop_copies:
+        keyed = _distinct_changes(keyed)
+    return keyed.select(*cols)
 
 
 def reject_changes(changes: DataFrame) -> DataFrame:
     """Quarantine: one row per distinct seq whose change names no item."""
-    return (_distinct_changes(changes.where(F.col("item_id").isNull()))
-            .select("seq", "arrived_at", F.lit("null item_id").alias("reason")))
+    return (changes.where(F.col("item_id").isNull())
+            .select("seq", "arrived_at", F.lit("null item_id").alias("reason")).distinct())
 
 
 def entry_keys(entries: DataFrame) -> DataFrame:

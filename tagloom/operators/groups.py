@@ -8,7 +8,7 @@ smallest label among its items, an item the smallest label among its tags.
 Rounds repeat until no label changes; the final label is the smallest
 item_id of the component.  Each round's labels are written to the shared
 work folder, cutting the lineage and surviving executor loss.  Tags held by
-very many items are joined map-side (see :mod:`tagloom.plans.skew`).
+very many items are spread over several tasks (see :mod:`tagloom.plans.skew`).
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.plans.materialize import materialize
-from tagloom.plans.skew import HEAVY_KEY_ROWS, MAX_HEAVY_KEYS, heavy_keys, split_heavy_join
+from tagloom.plans.skew import HEAVY_KEY_ROWS, MAX_HEAVY_KEYS, heavy_keys, salted_join
 
 
 def related_groups(
@@ -37,7 +37,7 @@ def related_groups(
     while True:
         tag_label = (edges.join(labels, "item_id")
                      .groupBy("tag").agg(F.min("group_id").alias("label")))
-        item_label = (split_heavy_join(edges, tag_label, "tag", heavy=heavy)
+        item_label = (salted_join(edges, tag_label, "tag", spread_by="item_id", heavy=heavy)
                       .groupBy("item_id").agg(F.min("label").alias("label")))
         step = labels.join(item_label, "item_id", "left").select(
             "item_id",

@@ -10,7 +10,7 @@ first appearance, so:
   per item, and events per item and kind), never by ranking an item's whole
   history in one task;
 * changes meet their segment's reset in an equi-join on the segment key that
-  splits heavy segments off to a bounded broadcast;
+  spreads heavy segments over several tasks;
 * the tags each change adds are found with a partial aggregation per
   (segment, tag);
 * ``tags_after`` is the reset's list plus the running concatenation of the
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.columns import empty_tags
 from tagloom.plans.ordinal import number_rows
-from tagloom.plans.skew import HEAVY_KEY_ROWS, MAX_HEAVY_KEYS, heavy_keys, split_heavy_join
+from tagloom.plans.skew import HEAVY_KEY_ROWS, MAX_HEAVY_KEYS, heavy_keys, salted_join
 
 
 def tag_history(
@@ -55,7 +55,7 @@ def tag_history(
     plain = ev.where(~F.col("reset"))
     seg_sizes = plain.groupBy("seg").agg(F.count(F.lit(1)).alias("rows"))
     heavy = heavy_keys(seg_sizes, "seg", "rows", heavy_rows, max_heavy)
-    plain = split_heavy_join(plain, resets, "seg", heavy=heavy)
+    plain = salted_join(plain, resets, "seg", spread_by="n", heavy=heavy)
 
     # Tags each plain change adds: first appearance in the segment, not in the reset's list.
     occ = plain.select("seg", "n", "base_tags", F.posexplode("tags").alias("pos", "tag"))

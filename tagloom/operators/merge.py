@@ -9,7 +9,9 @@ Each returns the whole new catalog, untouched items included.  The rules:
   list as extended so far (stored repeats stay, incoming repeats added once).
 
 Incoming rows meet the catalog in one equi-join on ``item_id``; both sides
-have at most one row per key, so no key can be heavy.
+have at most one row per key, so no key can be heavy.  Sorting a change log
+into existing and new items joins the whole log, so there a heavy item is
+spread over several tasks.
 """
 
 from __future__ import annotations
@@ -18,18 +20,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions.columns import append_unseen
-from tagloom.plans.skew import split_heavy_join
+from tagloom.plans.skew import salted_join
 
 
 def items_existing(changes: DataFrame, catalog: DataFrame) -> DataFrame:
     """Changes whose item is already in the catalog (they overwrite or append)."""
-    hits = split_heavy_join(changes, catalog.select("item_id"), "item_id", "left_semi")
+    hits = salted_join(changes, catalog.select("item_id"), "item_id", "left_semi", spread_by="seq")
     return hits.select(*changes.columns)
 
 
 def items_missing(changes: DataFrame, catalog: DataFrame) -> DataFrame:
     """Changes whose item is new to the catalog (they create items)."""
-    new = split_heavy_join(changes, catalog.select("item_id"), "item_id", "left_anti")
+    new = salted_join(changes, catalog.select("item_id"), "item_id", "left_anti", spread_by="seq")
     return new.select(*changes.columns)
 
 

@@ -1,21 +1,22 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-``split_heavy_join`` joins a large table to a table holding at most one row
-per key.  Keys with many rows on the large side ("heavy keys") are found
-with a partial aggregation and capped at ``max_heavy_keys`` entries, which
-bounds what is broadcast; rows of those keys are joined map-side against a
-broadcast of their lookup rows, so no single task receives them.  All other
-rows take an ordinary shuffle join, in which no key is heavy any more.
+``salted_join`` joins a large table to a table holding at most one row per
+key.  Keys with many rows on the large side ("heavy keys") are found with a
+partial aggregation, capped at ``max_heavy_keys`` entries (a proven bound on
+what is broadcast).  A heavy key's rows are spread over several salts by a
+hash of a row column, and its single lookup row is replicated once per salt,
+so the shuffle join sends each salt of a heavy key to a different task.  All
+other keys get salt 0 and join as usual.  The large side is read once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key with at least this many rows is joined map-side instead of shuffled.
+# A key with at least this many rows is spread over several tasks.
 HEAVY_KEY_ROWS = 1_000_000
-# At most this many heavy keys are broadcast (their lookup rows, one per key).
+# At most this many heavy keys are handled (and broadcast, one small row each).
 MAX_HEAVY_KEYS = 10_000
 
 
@@ -26,11 +27,14 @@ def heavy_keys(
     min_rows: int = HEAVY_KEY_ROWS,
     max_keys: int = MAX_HEAVY_KEYS,
 ) -> DataFrame:
-    """The ``max_keys`` keys with most rows among those with at least ``min_rows``."""
+    """(key, salts): the ``max_keys`` keys with most rows among those with at least
+    ``min_rows``, each with the number of salts that spreads it to about
+    ``min_rows`` rows per task."""
+    salts = F.ceil(F.col(count_col) / F.lit(min_rows)).cast("int")
     return (counts.where(F.col(count_col) >= min_rows)
             .orderBy(F.col(count_col).desc(), F.col(key))
             .limit(max_keys)
-            .select(key))
+            .select(key, salts.alias("_salts")))
 
 
 def key_counts(rows: DataFrame, key: str) -> DataFrame:
@@ -38,11 +42,12 @@ def key_counts(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(key).count()
 
 
-def split_heavy_join(
+def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
     key: str,
     how: str = "inner",
+    spread_by: Column | str | None = None,
     heavy: DataFrame | None = None,
     min_rows: int = HEAVY_KEY_ROWS,
     max_keys: int = MAX_HEAVY_KEYS,
@@ -50,16 +55,22 @@ def split_heavy_join(
     """``rows.join(lookup, key, how)`` where ``lookup`` has at most one row per key.
 
     ``how`` must keep the left side's rows or a subset of them: ``inner``,
-    ``left``, ``left_semi`` or ``left_anti``.  ``heavy`` may pass in the heavy
-    keys when the caller already has per-key counts.
+    ``left``, ``left_semi`` or ``left_anti``.  ``spread_by`` is the row column
+    hashed to pick a salt (all columns by default); ``heavy`` may pass in
+    precomputed heavy keys (from :func:`heavy_keys`).
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
-        raise ValueError(f"unsupported join type for a split join: {how}")
+        raise ValueError(f"unsupported join type for a salted join: {how}")
     if heavy is None:
         heavy = heavy_keys(key_counts(rows, key), key, min_rows=min_rows, max_keys=max_keys)
     heavy = F.broadcast(heavy)
-    # Lookup rows of the heavy keys: at most max_keys rows, so broadcasting is bounded.
-    heavy_lookup = F.broadcast(lookup.join(heavy, key, "left_semi"))
-    hot = rows.join(heavy, key, "left_semi").join(heavy_lookup, key, how)
-    cold = rows.join(heavy, key, "left_anti").join(lookup, key, how)
-    return hot.unionByName(cold)
+    spread = F.col(spread_by) if isinstance(spread_by, str) else spread_by
+    if spread is None:
+        spread = F.struct(*[F.col(c) for c in rows.columns])
+    salted_rows = rows.join(heavy, key, "left").withColumn(
+        "_salt", F.when(F.col("_salts").isNull(), F.lit(0))
+        .otherwise(F.pmod(F.xxhash64(spread), F.col("_salts")).cast("int"))).drop("_salts")
+    salted_lookup = lookup.join(heavy, key, "left").select(
+        "*", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1))
+        .alias("_salt")).drop("_salts")
+    return salted_rows.join(salted_lookup, [key, "_salt"], how).drop("_salt")

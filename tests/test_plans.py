@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tagloom.jobs import inputs, merges, search as search_jobs
 from tagloom.plans.broadcast import join_small
 from tagloom.plans.ordinal import number_rows
-from tagloom.plans.skew import split_heavy_join
+from tagloom.plans.skew import salted_join
 
 
 def test_number_rows_with_a_hot_group(spark):
@@ -34,7 +34,7 @@ def test_split_join_equals_plain_join(spark):
                                  "k string, v int")
     lookup = spark.createDataFrame([("hot", "H"), ("a", "A"), ("c", "C")], "k string, w string")
     for how in ["inner", "left", "left_semi", "left_anti"]:
-        split = split_heavy_join(rows, lookup, "k", how, min_rows=10)
+        split = salted_join(rows, lookup, "k", how, min_rows=10)
         plain = rows.join(lookup, "k", how)
         assert sorted(map(tuple, split.collect())) == sorted(map(tuple, plain.collect())), how
 
