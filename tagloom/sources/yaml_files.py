@@ -51,8 +51,9 @@ def parse_catalog_text(body: str) -> tuple[list[tuple[str, list[str]]], str | No
 
     if body.startswith("﻿"):
         body = body[1:]
+    loader = getattr(yaml, "CSafeLoader", yaml.SafeLoader)
     try:
-        root = yaml.compose(body, Loader=yaml.SafeLoader)
+        root = yaml.compose(body, Loader=loader)
     except yaml.YAMLError as exc:
         problem = getattr(exc, "problem", None) or str(exc).splitlines()[0]
         return [], f"not a single well-formed YAML document: {problem}"
@@ -97,8 +98,15 @@ def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def parse_files(files: DataFrame) -> DataFrame:
-    """Parse a DataFrame of (file_path, body): one row per entry, or per rejected file."""
-    return files.select("file_path", "body").mapInPandas(_parse_batches, PARSED)
+    """Parse a DataFrame of (file_path, body): one row per entry, or per rejected file.
+
+    Files are spread over ``spark.sql.shuffle.partitions`` tasks by path (an
+    explicit count, so adaptive execution does not merge small inputs back
+    into one task); each file is parsed whole by one task.
+    """
+    parts = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = files.select("file_path", "body").repartition(parts, "file_path")
+    return spread.mapInPandas(_parse_batches, PARSED)
 
 
 def load_catalog(files: DataFrame) -> DataFrame:
@@ -123,10 +131,11 @@ def read_folder(spark: SparkSession, path: str) -> DataFrame:
 def _render_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     import yaml
 
+    dumper = getattr(yaml, "CSafeDumper", yaml.SafeDumper)
     for pdf in batches:
         out = [
-            yaml.safe_dump({key: [str(t) for t in tags]}, default_flow_style=False,
-                           allow_unicode=False, sort_keys=False, width=1_000_000_000).rstrip("\n")
+            yaml.dump({key: [str(t) for t in tags]}, Dumper=dumper, default_flow_style=False,
+                      allow_unicode=False, sort_keys=False, width=1_000_000_000).rstrip("\n")
             for key, tags in zip(pdf["item_id"], pdf["tags"])
         ]
         yield pd.DataFrame({"value": out})
