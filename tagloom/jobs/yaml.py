@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tagloom.jobs.inputs import catalog
+from tagloom.jobs.validation import CATALOG_CLEAN_SQL
 from tagloom.operators import fold
 from tagloom.session import fresh_path
 from tagloom.sources import yaml_files
@@ -34,6 +35,10 @@ def yaml_catalog_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return yaml_files.load_catalog(yaml_files.read_folder(spark, path))
 
 
+# The export reads back as exactly the cleaned catalog.
+YAML_CATALOG_EXPORT_SQL = CATALOG_CLEAN_SQL
+
+
 def yaml_snapshot_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items whose lists differ between the YAML files and the Parquet snapshot."""
     left = yaml_files.load_catalog(_files(spark, data_dir))
