@@ -31,19 +31,26 @@ def related_groups(
     heavy = materialize(
         heavy_keys(edges.groupBy("tag").count(), "tag", "count", heavy_rows, max_heavy),
         "group-heavy-tags")
-    labels = materialize(
-        catalog.select("item_id", F.col("item_id").alias("group_id")), "group-labels")
 
+    def spread(labelled: DataFrame) -> DataFrame:
+        # Each tag takes the smallest label among its items; each item the smallest
+        # label among its tags (its own label reaches every tag it holds).
+        tag_label = labelled.groupBy("tag").agg(F.min("group_id").alias("label"))
+        joined = salted_join(labelled, tag_label, "tag", spread_by="item_id", heavy=heavy)
+        return joined.groupBy("item_id").agg(
+            F.min("label").alias("label"), F.min("group_id").alias("before"))
+
+    first = spread(edges.select("item_id", "tag", F.col("item_id").alias("group_id")))
+    labels = materialize(first.select("item_id", F.col("label").alias("group_id")),
+                         "group-labels")
     while True:
-        tag_label = (edges.join(labels, "item_id")
-                     .groupBy("tag").agg(F.min("group_id").alias("label")))
-        item_label = (salted_join(edges, tag_label, "tag", spread_by="item_id", heavy=heavy)
-                      .groupBy("item_id").agg(F.min("label").alias("label")))
-        step = labels.join(item_label, "item_id", "left").select(
-            "item_id",
-            F.least("group_id", F.coalesce("label", "group_id")).alias("group_id"),
-            (F.coalesce(F.col("label"), F.col("group_id")) < F.col("group_id")).alias("moved"))
-        step = materialize(step, "group-labels")
+        step = spread(edges.join(labels, "item_id"))
+        step = materialize(step.select(
+            "item_id", F.col("label").alias("group_id"),
+            (F.col("label") < F.col("before")).alias("moved")), "group-labels")
         labels = step.select("item_id", "group_id")
         if step.where("moved").limit(1).count() == 0:
-            return labels
+            break
+    # Items without tags form their own group.
+    return (catalog.select("item_id").join(labels, "item_id", "left")
+            .select("item_id", F.coalesce("group_id", "item_id").alias("group_id")))
