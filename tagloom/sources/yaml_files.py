@@ -100,11 +100,13 @@ def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def parse_files(files: DataFrame) -> DataFrame:
     """Parse a DataFrame of (file_path, body): one row per entry, or per rejected file.
 
-    Files are spread over ``spark.sql.shuffle.partitions`` tasks by path (an
-    explicit count, so adaptive execution does not merge small inputs back
-    into one task); each file is parsed whole by one task.
+    Files are spread by path over as many tasks as there are files, up to
+    ``spark.sql.shuffle.partitions`` (an explicit count, so adaptive
+    execution does not merge small inputs back into one task); each file is
+    parsed whole by one task.
     """
-    parts = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    limit = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(1, min(limit, files.limit(limit).count()))
     spread = files.select("file_path", "body").repartition(parts, "file_path")
     return spread.mapInPandas(_parse_batches, PARSED)
 
