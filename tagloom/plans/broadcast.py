@@ -9,6 +9,12 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
+def broadcast_if_small(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``small`` hinted for broadcasting if it has at most ``max_rows`` rows (measured)."""
+    n = small.limit(max_rows + 1).count()
+    return F.broadcast(small) if n <= max_rows else small
+
+
 def join_small(
     big: DataFrame,
     small: DataFrame,
