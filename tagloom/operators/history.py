@@ -9,21 +9,20 @@ first appearance, so:
 * a change's segment is found with two distributed row numberings (events
   per item, and events per item and kind), never by ranking an item's whole
   history in one task;
-* changes meet their segment's reset in an equi-join on the segment key that
-  spreads heavy segments over several tasks;
-* the tags each change adds are found with a partial aggregation per
-  (segment, tag);
-* ``tags_after`` is the reset's list plus the running concatenation of the
-  added tags within the segment.  That running list is assembled per
-  segment; its size is the output itself.
+* each segment's first appearances are reduced with a partial aggregation
+  per (segment, tag) into one sorted list per segment, bounded by the
+  segment's distinct tags rather than by its length;
+* every change meets its segment's row in an equi-join that spreads heavy
+  segments over several tasks, and keeps the entries that appeared at or
+  before it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.functions.columns import empty_tags
+from tagloom.plans.materialize import materialize
 from tagloom.plans.ordinal import number_rows
 from tagloom.plans.skew import HEAVY_KEY_ROWS, MAX_HEAVY_KEYS, heavy_keys, salted_join
 
@@ -50,28 +49,32 @@ def tag_history(
     ev = ev.withColumn("k", F.when(F.col("reset"), F.col("m")).otherwise(F.col("n") - F.col("m")))
     ev = ev.withColumn("seg", F.struct("item_id", "k"))
 
-    resets = ev.where("reset").select(
-        "seg", F.col("n").alias("base_n"), F.col("tags").alias("base_tags"))
+    ev = materialize(ev, "history-events")
+
     plain = ev.where(~F.col("reset"))
+    # First appearance of every tag among a segment's plain changes; a change's
+    # distinct tags keep the order of their first occurrence in it.
+    occ = plain.select("seg", "n", F.posexplode(F.array_distinct("tags")).alias("pos", "tag"))
+    first = occ.groupBy("seg", "tag").agg(
+        F.min("n").alias("fn"), F.min_by("pos", F.col("n")).alias("fp"))
+    lists = first.groupBy("seg").agg(
+        F.sort_array(F.collect_list(F.struct("fn", "fp", "tag"))).alias("seen"))
+    segs = (ev.where("reset").select("seg", F.col("tags").alias("base_tags"))
+            .join(lists, "seg", "left"))
     seg_sizes = plain.groupBy("seg").agg(F.count(F.lit(1)).alias("rows"))
     heavy = heavy_keys(seg_sizes, "seg", "rows", heavy_rows, max_heavy)
-    plain = salted_join(plain, resets, "seg", spread_by="n", heavy=heavy)
+    plain = salted_join(plain, segs, "seg", spread_by="n", heavy=heavy)
 
-    # Tags each plain change adds: first appearance in the segment, not in the reset's list.
-    occ = plain.select("seg", "n", "base_tags", F.posexplode("tags").alias("pos", "tag"))
-    occ = occ.where(~F.array_contains("base_tags", F.col("tag")))
-    first = occ.groupBy("seg", "tag").agg(F.min(F.struct("n", "pos")).alias("f"))
-    added = (first.groupBy("seg", F.col("f.n").alias("n"))
-             .agg(F.sort_array(F.collect_list(F.struct(F.col("f.pos").alias("pos"), "tag")))
-                  .alias("a"))
-             .select("seg", "n", F.transform("a", lambda x: x["tag"]).alias("added")))
-    plain = plain.join(added, ["seg", "n"], "left").withColumn(
-        "added", F.coalesce("added", empty_tags()))
-    running = Window.partitionBy("seg").orderBy("n").rowsBetween(Window.unboundedPreceding, 0)
+    seen = F.coalesce(F.col("seen"), F.array().cast(lists.schema["seen"].dataType))
+    base_tags = F.col("base_tags")
+    added_by_now = F.filter(seen, lambda x: (x["fn"] <= F.col("n"))
+                            & ~F.array_contains(base_tags, x["tag"]))
+    grew = F.exists(seen, lambda x: (x["fn"] == F.col("n"))
+                    & ~F.array_contains(base_tags, x["tag"]))
     plain_rows = plain.select(
         "seq", "item_id", "n", "overwrite", "kind",
-        F.concat("base_tags", F.flatten(F.collect_list("added").over(running))).alias("tags_after"),
-        (F.size("added") > 0).alias("grew"))
+        F.concat(base_tags, F.transform(added_by_now, lambda x: x["tag"])).alias("tags_after"),
+        grew.alias("grew"))
 
     reset_rows = ev.where("reset").select(
         "seq", "item_id", "n", "overwrite", "kind", F.col("tags").alias("tags_after"),
