@@ -34,3 +34,11 @@ def test_approximate_counts(spark, odd_dir):
     assert [r.rank for r in top] == list(range(1, 11))
     for r in top:
         assert abs(r.est_items - holders[r.tag]) <= 0.05 * holders[r.tag]
+
+
+def test_groups_on_a_long_chain(spark):
+    # A chain of 40 items, each sharing one tag with the next.
+    items = {f"c{i:03d}": [f"t{i}", f"t{i + 1}"] for i in range(40)}
+    got = {r.item_id: r.group_id for r in groups.related_groups(
+        catalog_df(spark, list(items.items()))).collect()}
+    assert set(got.values()) == {"c000"}
