@@ -73,8 +73,9 @@ def search_any_hits(catalog: DataFrame, queries: DataFrame) -> DataFrame:
     # explode_outer: no filter is inferred and pushed below, so nothing is computed twice.
     items = catalog.select("item_id", "tags", F.explode_outer(F.array_distinct("tags")).alias("tag"))
     joined = join_small(items, query_terms(queries), "tag")
-    return joined.groupBy("query_id", "item_id").agg(
-        F.first("tags").alias("tags"), F.min("pos").alias("first_term"))
+    # An item has one tag list, so grouping by it as well changes nothing but lets
+    # Spark aggregate with hash tables (an array cannot be an aggregation buffer).
+    return joined.groupBy("query_id", "item_id", "tags").agg(F.min("pos").alias("first_term"))
 
 
 def search_any_batch(catalog: DataFrame, queries: DataFrame) -> DataFrame:
