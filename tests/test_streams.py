@@ -81,3 +81,15 @@ def test_search_stream_hits_once(spark):
         cat, spark.createDataFrame(queries, TAG_QUERIES))
         .select("query_id", "item_id", "first_term", "rank").collect())
     assert got == expected and len(got) == len(set(got))
+
+
+def test_small_batches_fold_only_touched_items(spark):
+    # 40 filler items the log never touches, so each batch folds only its own items.
+    filler = [(f"f{i:02d}", [f"x{i}", "shared"]) for i in range(40)]
+    start = catalog_df(spark, START + filler)
+    source = _local(fresh_path(spark, "stream-src"))
+    root = fresh_path(spark, "stream-state")
+    for i, cut in enumerate([LOG[:2], LOG[2:5], LOG[5:]]):
+        _write_part(spark, source, cut, i + 1)
+    catalog_stream.start_catalog_stream(_stream(spark, source), start, root).awaitTermination()
+    assert as_dict(catalog_stream.current_catalog(spark, root, start)) == {**FOLDED, **dict(filler)}
