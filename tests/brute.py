@@ -1,4 +1,4 @@
-"""Plain-Python reference implementations used as test oracles."""
+"""Slow, obvious plain-Python implementations used by the tests as oracles."""
 
 from __future__ import annotations
 
