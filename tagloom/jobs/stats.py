@@ -62,3 +62,34 @@ MOST_CHANGED_ITEMS_SQL = (
 def related_item_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item with the smallest key of its group of items linked by shared tags."""
     return groups.related_groups(catalog(spark, data_dir))
+
+
+def key_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item keys that differ only in spelling (case, white space, digit forms, leading zeros)."""
+    return stats.key_variants(read_table(spark, data_dir, "tag_catalog"),
+                              read_table(spark, data_dir, "tag_changes"))
+
+
+_KEY_FORM_SQL = (
+    "regexp_replace(lower(translate(regexp_replace(item_id, '[ \\t\\r\\n]', '', 'g'), "
+    "'０１２３４５６７８９', '0123456789')), '^(\\D*)0+(\\d)', '\\1\\2')"
+)
+KEY_VARIANTS_SQL = (
+    f"SELECT key, variants, len(variants) AS count FROM (SELECT {_KEY_FORM_SQL} AS key, "
+    "list_sort(list(DISTINCT item_id)) AS variants FROM (SELECT item_id FROM tag_catalog "
+    "UNION SELECT item_id FROM tag_changes WHERE item_id IS NOT NULL) GROUP BY 1) "
+    "WHERE len(variants) > 1"
+)
+
+
+def tag_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tags that differ only in case or white space."""
+    return stats.tag_variants(read_table(spark, data_dir, "tag_catalog"))
+
+
+TAG_VARIANTS_SQL = (
+    "SELECT tag_form, variants, len(variants) AS count FROM (SELECT "
+    "lower(trim(regexp_replace(tag, '[ \\t\\r\\n]+', ' ', 'g'), ' ')) AS tag_form, "
+    "list_sort(list(DISTINCT tag)) AS variants FROM (SELECT unnest(tags) AS tag FROM tag_catalog) "
+    "WHERE tag IS NOT NULL GROUP BY 1) WHERE len(variants) > 1"
+)

@@ -8,7 +8,7 @@ combined inside each task before anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -90,3 +90,54 @@ def most_changed_items(changes: DataFrame, k: int = 100) -> DataFrame:
     # At most k rows reach this window.
     w = Window.orderBy(F.col("changes").desc(), "item_id")
     return top.select("item_id", "changes", F.row_number().over(w).cast("int").alias("rank"))
+
+
+# Full-width digits and their ASCII forms, for folding typed question numbers.
+FULL_WIDTH_DIGITS = "０１２３４５６７８９"
+ASCII_DIGITS = "0123456789"
+
+
+def key_form(item_id) -> Column:
+    """A key's spelling-insensitive form: no space, tab, CR or LF, lower case, ASCII
+    digits, and no leading zeros in the number after the first letter."""
+    c = F.regexp_replace(F.col(item_id) if isinstance(item_id, str) else item_id, r"[ \t\r\n]", "")
+    c = F.lower(F.translate(c, FULL_WIDTH_DIGITS, ASCII_DIGITS))
+    return F.regexp_replace(c, r"^(\D*)0+(\d)", "$1$2")
+
+
+def tag_form(tag) -> Column:
+    """A tag's spelling-insensitive form: lower case, runs of space, tab, CR and LF
+    collapsed to one space, no leading or trailing space."""
+    c = F.regexp_replace(F.col(tag) if isinstance(tag, str) else tag, r"[ \t\r\n]+", " ")
+    return F.lower(F.trim(c))
+
+
+def _variants(spellings: DataFrame, column: str, form, name: str) -> DataFrame:
+    forms = spellings.select(form(column).alias(name), F.col(column).alias("spelling"))
+    return (forms.groupBy(name)
+            .agg(F.sort_array(F.collect_set("spelling")).alias("variants"))
+            .where(F.size("variants") > 1)
+            .select(name, "variants", F.size("variants").alias("count")))
+
+
+def key_variants(catalog: DataFrame, changes: DataFrame) -> DataFrame:
+    """Item keys of the catalog and the change log that differ only in spelling.
+
+    One row per spelling-insensitive key held by two or more distinct keys,
+    with the keys sorted.  Keys are reduced to distinct spellings (partial
+    aggregation) before they are grouped.
+    """
+    keys = (catalog.select("item_id")
+            .unionByName(changes.where(F.col("item_id").isNotNull()).select("item_id"))
+            .distinct())
+    return _variants(keys, "item_id", key_form, "key")
+
+
+def tag_variants(catalog: DataFrame) -> DataFrame:
+    """Tags of the catalog that differ only in case or white space.
+
+    One row per spelling-insensitive tag written in two or more ways, with
+    the spellings sorted.
+    """
+    tags = catalog.select(F.explode("tags").alias("tag")).where(F.col("tag").isNotNull()).distinct()
+    return _variants(tags, "tag", tag_form, "tag_form")

@@ -42,3 +42,16 @@ def test_groups_on_a_long_chain(spark):
     got = {r.item_id: r.group_id for r in groups.related_groups(
         catalog_df(spark, list(items.items()))).collect()}
     assert set(got.values()) == {"c000"}
+
+
+def test_key_and_tag_variants(spark):
+    from tagloom.operators import stats as ops
+    # Keys as they might be typed at a prompt; made up for the test.
+    cat = catalog_df(spark, [("q7", ["Cache", "cache ", "a\tb"]), ("Q7", ["a  b", None]),
+                             ("q07", []), ("q１２", ["x"]), ("q12", None), ("q70", ["cache"])])
+    changes = spark.createDataFrame([(1, "q7 ", ["y"]), (2, None, ["z"]), (3, "q70", [])],
+                                    "seq bigint, item_id string, tags array<string>")
+    keys = {r.key: (list(r.variants), r["count"]) for r in ops.key_variants(cat, changes).collect()}
+    assert keys == {"q7": (["Q7", "q07", "q7", "q7 "], 4), "q12": (["q12", "q１２"], 2)}
+    tags = {r.tag_form: list(r.variants) for r in ops.tag_variants(cat).collect()}
+    assert tags == {"cache": ["Cache", "cache", "cache "], "a b": ["a  b", "a\tb"]}
