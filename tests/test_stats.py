@@ -54,4 +54,5 @@ def test_key_and_tag_variants(spark):
     keys = {r.key: (list(r.variants), r["count"]) for r in ops.key_variants(cat, changes).collect()}
     assert keys == {"q7": (["Q7", "q07", "q7", "q7 "], 4), "q12": (["q12", "q１２"], 2)}
     tags = {r.tag_form: list(r.variants) for r in ops.tag_variants(cat).collect()}
-    assert tags == {"cache": ["Cache", "cache", "cache "], "a b": ["a  b", "a\tb"]}
+    # Spellings sort by code point: a tab comes before a space.
+    assert tags == {"cache": ["Cache", "cache", "cache "], "a b": ["a\tb", "a  b"]}
