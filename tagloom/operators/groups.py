@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.plans.materialize import materialize
-from tagloom.plans.skew import HEAVY_KEY_ROWS, MAX_HEAVY_KEYS, heavy_keys, salted_join
+from tagloom.plans.skew import heavy_keys, salted_join
 
 # Rounds after the first that propagate without pointer jumping.
 JUMP_FROM_ROUND = 4
@@ -27,8 +27,8 @@ JUMP_FROM_ROUND = 4
 
 def related_groups(
     catalog: DataFrame,
-    heavy_rows: int = HEAVY_KEY_ROWS,
-    max_heavy: int = MAX_HEAVY_KEYS,
+    heavy_rows: int | None = None,
+    max_heavy: int | None = None,
 ) -> DataFrame:
     """``item_id`` and ``group_id`` (smallest item_id of its component) for every item."""
     edges = materialize(

@@ -24,14 +24,14 @@ from pyspark.sql import functions as F
 
 from tagloom.plans.materialize import materialize
 from tagloom.plans.ordinal import number_rows
-from tagloom.plans.skew import HEAVY_KEY_ROWS, MAX_HEAVY_KEYS, heavy_keys, salted_join
+from tagloom.plans.skew import heavy_keys, salted_join
 
 
 def tag_history(
     start: DataFrame | None,
     changes: DataFrame,
-    heavy_rows: int = HEAVY_KEY_ROWS,
-    max_heavy: int = MAX_HEAVY_KEYS,
+    heavy_rows: int | None = None,
+    max_heavy: int | None = None,
 ) -> DataFrame:
     """One row per change: seq, item_id, action, tags_after, changed."""
     ev = changes.select("item_id", F.lit(1).alias("kind"), "seq", "tags", "overwrite")

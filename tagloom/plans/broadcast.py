@@ -5,12 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count of a side that is broadcast to every executor.
+from tagloom.plans.settings import setting
+
+# Largest row count of a side that is broadcast to every executor
+# (session setting spark.tagloom.broadcastMaxRows).
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def broadcast_if_small(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_limit(df: DataFrame) -> int:
+    return setting(df.sparkSession, "broadcastMaxRows", BROADCAST_MAX_ROWS)
+
+
+def broadcast_if_small(small: DataFrame, max_rows: int | None = None) -> DataFrame:
     """``small`` hinted for broadcasting if it has at most ``max_rows`` rows (measured)."""
+    max_rows = broadcast_limit(small) if max_rows is None else max_rows
     n = small.limit(max_rows + 1).count()
     return F.broadcast(small) if n <= max_rows else small
 
@@ -20,7 +28,7 @@ def join_small(
     small: DataFrame,
     on,
     how: str = "inner",
-    max_rows: int = BROADCAST_MAX_ROWS,
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Join ``big`` to ``small``, broadcasting ``small`` when it has at most ``max_rows`` rows.
 
@@ -28,6 +36,7 @@ def join_small(
     the limit the join is left to a shuffle, where adaptive execution splits
     skewed partitions.
     """
+    max_rows = broadcast_limit(small) if max_rows is None else max_rows
     n = small.limit(max_rows + 1).count()
     if n <= max_rows:
         return big.join(F.broadcast(small), on, how)

@@ -14,9 +14,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key with at least this many rows is spread over several tasks.
+from tagloom.plans.settings import setting
+
+# A key with at least this many rows is spread over several tasks
+# (session setting spark.tagloom.heavyKeyRows).
 HEAVY_KEY_ROWS = 1_000_000
-# At most this many heavy keys are handled (and broadcast, one small row each).
+# At most this many heavy keys are handled (and broadcast, one small row each)
+# (session setting spark.tagloom.maxHeavyKeys).
 MAX_HEAVY_KEYS = 10_000
 
 
@@ -24,12 +28,17 @@ def heavy_keys(
     counts: DataFrame,
     key: str,
     count_col: str = "count",
-    min_rows: int = HEAVY_KEY_ROWS,
-    max_keys: int = MAX_HEAVY_KEYS,
+    min_rows: int | None = None,
+    max_keys: int | None = None,
 ) -> DataFrame:
     """(key, salts): the ``max_keys`` keys with most rows among those with at least
     ``min_rows``, each with the number of salts that spreads it to about
-    ``min_rows`` rows per task."""
+    ``min_rows`` rows per task.  Unset limits come from the session settings."""
+    spark = counts.sparkSession
+    if min_rows is None:
+        min_rows = setting(spark, "heavyKeyRows", HEAVY_KEY_ROWS)
+    if max_keys is None:
+        max_keys = setting(spark, "maxHeavyKeys", MAX_HEAVY_KEYS)
     salts = F.ceil(F.col(count_col) / F.lit(min_rows)).cast("int")
     return (counts.where(F.col(count_col) >= min_rows)
             .orderBy(F.col(count_col).desc(), F.col(key))
@@ -49,8 +58,8 @@ def salted_join(
     how: str = "inner",
     spread_by: Column | str | None = None,
     heavy: DataFrame | None = None,
-    min_rows: int = HEAVY_KEY_ROWS,
-    max_keys: int = MAX_HEAVY_KEYS,
+    min_rows: int | None = None,
+    max_keys: int | None = None,
 ) -> DataFrame:
     """``rows.join(lookup, key, how)`` where ``lookup`` has at most one row per key.
 

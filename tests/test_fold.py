@@ -138,3 +138,11 @@ def test_history_on_dirty_tables(spark, odd_dir):
     log = [(r.seq, r.item_id, list(r.tags), r.overwrite)
            for r in inputs.change_rows(spark, odd_dir).collect()]
     assert _history(folds.tag_history(spark, odd_dir)) == brute.history(start, log)
+
+
+def test_heavy_threshold_from_session_setting(spark, start, log):
+    spark.conf.set("spark.tagloom.heavyKeyRows", "1")
+    try:
+        assert as_dict(fold.fold_changes(start, log)) == FOLDED
+    finally:
+        spark.conf.unset("spark.tagloom.heavyKeyRows")
