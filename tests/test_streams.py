@@ -93,3 +93,36 @@ def test_small_batches_fold_only_touched_items(spark):
         _write_part(spark, source, cut, i + 1)
     catalog_stream.start_catalog_stream(_stream(spark, source), start, root).awaitTermination()
     assert as_dict(catalog_stream.current_catalog(spark, root, start)) == {**FOLDED, **dict(filler)}
+
+
+def test_entry_stream_resumes_after_a_stop(spark):
+    from tagloom.operators import clean
+    from tagloom.schema import RAW_ENTRIES
+
+    start = catalog_df(spark, START)
+    rows = [(1, "1", "a, b", None, None), (2, None, "lost", False, None),
+            (3, "1", "b,c ,, a", False, None), (4, " 1", "x", True, None),
+            (5, "1", "z", True, None), (6, "1", "z, y", False, None)]
+    source = _local(fresh_path(spark, "entries-src"))
+    root = fresh_path(spark, "entries-state")
+
+    def write(part, index):
+        out = f"{source}/part-{index}"
+        spark.createDataFrame(part, RAW_ENTRIES).coalesce(1).write.parquet(out)
+        for name in os.listdir(out):
+            os.utime(os.path.join(out, name), (1_700_000_000 + index, 1_700_000_000 + index))
+
+    def run():
+        stream = (spark.readStream.schema(RAW_ENTRIES).option("maxFilesPerTrigger", 1)
+                  .option("recursiveFileLookup", "true").parquet(source))
+        catalog_stream.start_catalog_stream(stream, start, root,
+                                            catalog_stream.prepare_entries).awaitTermination()
+
+    write(rows[:3], 1)
+    run()
+    write(rows[3:], 2)
+    run()
+    expected = fold.fold_changes(
+        start, clean.applicable_entries(spark.createDataFrame(rows, RAW_ENTRIES)))
+    assert as_dict(catalog_stream.current_catalog(spark, root, start)) == as_dict(expected)
+    assert as_dict(catalog_stream.current_catalog(spark, root, start))["q1"] == ["z", "y"]
