@@ -146,3 +146,12 @@ def test_heavy_threshold_from_session_setting(spark, start, log):
         assert as_dict(fold.fold_changes(start, log)) == FOLDED
     finally:
         spark.conf.unset("spark.tagloom.heavyKeyRows")
+
+
+@pytest.mark.parametrize("seed", [6, 7])
+def test_random_logs_with_a_hot_item_salted(spark, seed):
+    # q7 holds about a third of the log; a low threshold salts it over several tasks.
+    start, log = _random_log(seed, n=600)
+    s = catalog_df(spark, list(start.items()))
+    got = fold.fold_changes(s, changes_df(spark, log), heavy_rows=25)
+    assert as_dict(got) == brute.fold(start, log)
