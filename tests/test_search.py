@@ -71,3 +71,9 @@ def test_related_items_excludes_itself(cat):
     rows = search.related_items(cat, "q49").orderBy("rank").collect()
     assert [(r.item_id, r.first_term, r.rank) for r in rows] == [("q52", 1, 1)]
     assert search.related_items(cat, "q404").count() == 0
+
+
+def test_substring_never_spans_two_tags(spark):
+    cat = catalog_df(spark, [("a", ["ab\ncd"]), ("b", ["ab", "cd"]), ("c", ["xab", "\ncdy"])])
+    assert sorted(as_dict(search.tag_substring(cat, "b\nc"))) == ["a"]
+    assert sorted(as_dict(search.tag_substring(cat, "ab"))) == ["a", "b", "c"]
