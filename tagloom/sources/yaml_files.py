@@ -36,6 +36,9 @@ PARSED = T.StructType([
 
 NULL_TAG = "tag:yaml.org,2002:null"
 
+# Items per exported file; each file is read back whole by one task.
+ROWS_PER_FILE = 50_000
+
 # The parsing functions run in executor Python workers; ship them by value so
 # that executors need only pandas and PyYAML, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -147,11 +150,15 @@ def export_catalog(catalog: DataFrame, path: str, files: int | None = None) -> s
     """Write ``catalog`` to the new folder ``path`` as block-style YAML files.
 
     Keys are sorted within and across files; each file is a complete mapping.
-    Returns ``path``.
+    ``files`` defaults to about one per ``ROWS_PER_FILE`` items.  Returns ``path``.
     """
     spark = catalog.sparkSession
-    n = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = catalog.repartitionByRange(n, "item_id").sortWithinPartitions("item_id")
+    if files is None:
+        # About ROWS_PER_FILE items per file, at most one file per shuffle partition.
+        limit = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        rows = catalog.count()
+        files = max(1, min(limit, -(-rows // ROWS_PER_FILE)))
+    ranged = catalog.repartitionByRange(files, "item_id").sortWithinPartitions("item_id")
     text = ranged.select("item_id", "tags").mapInPandas(_render_batches, "value string")
     text.write.mode("errorifexists").text(path)
     return path
