@@ -1,71 +1,20 @@
-"""Groups of items connected through shared tags (connected components).
-
-Items and tags form a bipartite graph with one edge per (item, distinct
-tag); no item-to-item pairs are ever formed, so a tag held by a large share
-of the catalog costs one edge per holder, not a quadratic blow-up.  Labels
-start as the item's own key and propagate by minimum: a tag takes the
-smallest label among its items, an item the smallest label among its tags.
-From the fourth round on, each round also jumps pointers: an item takes the
-label of the item its label names, which shortens long chains geometrically
-instead of one hop per round (most catalogs converge before it is needed).  Rounds repeat until no label changes; the final label is the
-smallest item_id of the component.  Each round's labels are written to the shared
-work folder, cutting the lineage and surviving executor loss.  Tags held by
-very many items are spread over several tasks (see :mod:`tagloom.plans.skew`).
-"""
+"""Groups of items connected through shared tags (see :mod:`tagloom.plans.components`)."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.plans.materialize import materialize
-from tagloom.plans.skew import heavy_keys, salted_join
-
-# Rounds after the first that propagate without pointer jumping.
-JUMP_FROM_ROUND = 4
-
+from tagloom.plans.components import components
 
-def related_groups(
-    catalog: DataFrame,
-    heavy_rows: int | None = None,
-    max_heavy: int | None = None,
-) -> DataFrame:
-    """``item_id`` and ``group_id`` (smallest item_id of its component) for every item."""
-    edges = materialize(
-        catalog.select("item_id", F.explode(F.array_distinct("tags")).alias("tag")), "group-edges")
-    heavy = materialize(
-        heavy_keys(edges.groupBy("tag").count(), "tag", "count", heavy_rows, max_heavy),
-        "group-heavy-tags")
 
-    def spread(labelled: DataFrame) -> DataFrame:
-        # Each tag takes the smallest label among its items; each item the smallest
-        # label among its tags (its own label reaches every tag it holds).
-        tag_label = labelled.groupBy("tag").agg(F.min("group_id").alias("label"))
-        joined = salted_join(labelled, tag_label, "tag", spread_by="item_id", heavy=heavy)
-        return joined.groupBy("item_id").agg(
-            F.min("label").alias("label"), F.min("group_id").alias("before"))
+def related_groups(catalog: DataFrame, heavy_rows: int | None = None) -> DataFrame:
+    """``item_id`` and ``group_id`` (smallest item_id of its component) for every item.
 
-    first = spread(edges.select("item_id", "tag", F.col("item_id").alias("group_id")))
-    labels = materialize(first.select("item_id", F.col("label").alias("group_id")),
-                         "group-labels")
-    rounds = 0
-    while True:
-        rounds += 1
-        step = spread(edges.join(labels, "item_id"))
-        label = F.col("label")
-        if rounds >= JUMP_FROM_ROUND:
-            # Pointer jumping: many items share a label, so this lookup is salted too.
-            hop = step.select(F.col("item_id").alias("label"), F.col("label").alias("hop"))
-            hop_heavy = heavy_keys(step.groupBy("label").count(), "label", "count",
-                                   heavy_rows, max_heavy)
-            step = salted_join(step, hop, "label", "left", spread_by="item_id", heavy=hop_heavy)
-            label = F.least("label", F.coalesce("hop", "label"))
-        step = materialize(step.select(
-            "item_id", label.alias("group_id"), (label < F.col("before")).alias("moved")),
-            "group-labels")
-        labels = step.select("item_id", "group_id")
-        if step.where("moved").limit(1).count() == 0:
-            break
-    # Items without tags form their own group.
+    Items without tags form their own group.
+    """
+    links = catalog.select(F.col("item_id").alias("member"),
+                           F.explode(F.array_distinct("tags")).alias("link"))
+    labels = components(links, heavy_rows).toDF("item_id", "group_id")
     return (catalog.select("item_id").join(labels, "item_id", "left")
             .select("item_id", F.coalesce("group_id", "item_id").alias("group_id")))

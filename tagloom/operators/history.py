@@ -31,7 +31,6 @@ def tag_history(
     start: DataFrame | None,
     changes: DataFrame,
     heavy_rows: int | None = None,
-    max_heavy: int | None = None,
 ) -> DataFrame:
     """One row per change: seq, item_id, action, tags_after, changed."""
     ev = changes.select("item_id", F.lit(1).alias("kind"), "seq", "tags", "overwrite")
@@ -62,7 +61,7 @@ def tag_history(
     segs = (ev.where("reset").select("seg", F.col("tags").alias("base_tags"))
             .join(lists, "seg", "left"))
     seg_sizes = plain.groupBy("seg").agg(F.count(F.lit(1)).alias("rows"))
-    heavy = heavy_keys(seg_sizes, "seg", "rows", heavy_rows, max_heavy)
+    heavy = heavy_keys(seg_sizes, "seg", "rows", heavy_rows)
     plain = salted_join(plain, segs, "seg", spread_by="n", heavy=heavy)
 
     seen = F.coalesce(F.col("seen"), F.array().cast(lists.schema["seen"].dataType))

@@ -2,11 +2,12 @@
 
 ``salted_join`` joins a large table to a table holding at most one row per
 key.  Keys with many rows on the large side ("heavy keys") are found with a
-partial aggregation, capped at ``max_heavy_keys`` entries (a proven bound on
-what is broadcast).  A heavy key's rows are spread over several salts by a
-hash of a row column, and its single lookup row is replicated once per salt,
-so the shuffle join sends each salt of a heavy key to a different task.  All
-other keys get salt 0 and join as usual.  The large side is read once.
+partial aggregation.  A key is heavy from ``min_rows`` rows and from a
+10,000th of all rows on, so at most 10,000 keys can be heavy: every one of
+them is spread, and their list is small enough to broadcast.  A heavy key's
+rows are spread over several salts by a hash of a row column, and its single
+lookup row is replicated once per salt, so the shuffle join sends each salt of
+a heavy key to a different task.  All other keys get salt 0 and join as usual.
 """
 
 from __future__ import annotations
@@ -19,9 +20,8 @@ from tagloom.plans.settings import setting
 # A key with at least this many rows is spread over several tasks
 # (session setting spark.tagloom.heavyKeyRows).
 HEAVY_KEY_ROWS = 1_000_000
-# At most this many heavy keys are handled (and broadcast, one small row each)
-# (session setting spark.tagloom.maxHeavyKeys).
-MAX_HEAVY_KEYS = 10_000
+# No more keys than this can hold the share of rows that makes a key heavy.
+MOST_HEAVY_KEYS = 10_000
 
 
 def heavy_keys(
@@ -29,21 +29,20 @@ def heavy_keys(
     key: str,
     count_col: str = "count",
     min_rows: int | None = None,
-    max_keys: int | None = None,
 ) -> DataFrame:
-    """(key, salts): the ``max_keys`` keys with most rows among those with at least
-    ``min_rows``, each with the number of salts that spreads it to about
-    ``min_rows`` rows per task.  Unset limits come from the session settings."""
+    """(key, salts): every heavy key of ``counts``, with the number of salts that spreads
+    it to about the threshold's rows per task.  An unset ``min_rows`` comes from the
+    session settings."""
     spark = counts.sparkSession
     if min_rows is None:
         min_rows = setting(spark, "heavyKeyRows", HEAVY_KEY_ROWS)
-    if max_keys is None:
-        max_keys = setting(spark, "maxHeavyKeys", MAX_HEAVY_KEYS)
-    salts = F.ceil(F.col(count_col) / F.lit(min_rows)).cast("int")
-    return (counts.where(F.col(count_col) >= min_rows)
-            .orderBy(F.col(count_col).desc(), F.col(key))
-            .limit(max_keys)
-            .select(key, salts.alias("_salts")))
+    total, most = counts.agg(F.sum(count_col), F.max(count_col)).first()
+    threshold = max(min_rows, -(-(total or 0) // MOST_HEAVY_KEYS))
+    if (most or 0) < threshold:
+        return spark.createDataFrame([], counts.select(
+            key, F.lit(1).alias("_salts")).schema)
+    salts = F.ceil(F.col(count_col) / F.lit(threshold)).cast("int")
+    return counts.where(F.col(count_col) >= threshold).select(key, salts.alias("_salts"))
 
 
 def key_counts(rows: DataFrame, key: str) -> DataFrame:
@@ -59,7 +58,6 @@ def salted_join(
     spread_by: Column | str | None = None,
     heavy: DataFrame | None = None,
     min_rows: int | None = None,
-    max_keys: int | None = None,
 ) -> DataFrame:
     """``rows.join(lookup, key, how)`` where ``lookup`` has at most one row per key.
 
@@ -71,7 +69,7 @@ def salted_join(
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type for a salted join: {how}")
     if heavy is None:
-        heavy = heavy_keys(key_counts(rows, key), key, min_rows=min_rows, max_keys=max_keys)
+        heavy = heavy_keys(key_counts(rows, key), key, min_rows=min_rows)
     heavy = F.broadcast(heavy)
     spread = F.col(spread_by) if isinstance(spread_by, str) else spread_by
     if spread is None:

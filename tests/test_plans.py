@@ -5,9 +5,10 @@ import random
 from pyspark.sql import functions as F
 
 from tagloom.jobs import inputs, merges, search as search_jobs
-from tagloom.plans.broadcast import join_small
+from tagloom.plans.broadcast import fits_broadcast, join_small, measured_size
+from tagloom.plans.components import component_rounds
 from tagloom.plans.ordinal import number_rows
-from tagloom.plans.skew import salted_join
+from tagloom.plans.skew import heavy_keys, salted_join
 
 
 def test_number_rows_with_a_hot_group(spark):
@@ -47,6 +48,34 @@ def test_join_small_both_ways(spark):
     assert a == b and len(a) == sum(1 for i in range(100) if i % 7 < 5)
 
 
+def test_wide_rows_are_not_broadcast(spark):
+    # Three rows only, but a megabyte each.
+    wide = spark.range(3).select(F.col("id").alias("k"), F.repeat(F.lit("x"), 1 << 20).alias("w"))
+    assert not fits_broadcast(wide, max_bytes=1 << 20)
+    assert fits_broadcast(wide.select("k"), max_bytes=1 << 20)
+    lists = wide.select("k", F.array("w", "w").alias("ws"))
+    assert measured_size(lists)[1] > 6 << 20
+
+
+def test_every_heavy_key_is_spread(spark):
+    counts = spark.range(50).select(F.col("id").alias("k"), F.lit(100).alias("count"))
+    heavy = heavy_keys(counts, "k", min_rows=30)
+    assert heavy.count() == 50 and {r["_salts"] for r in heavy.collect()} == {4}
+    assert heavy_keys(counts, "k", min_rows=101).count() == 0
+
+
+def test_chains_converge_in_few_rounds(spark):
+    # Keys rise outward from the middle, and the smallest key is at one end.
+    n = 4000
+    keys = [abs(2 * (i - n // 2)) + (i > n // 2) + 1 for i in range(n)]
+    keys[0] = 0
+    links = spark.createDataFrame(
+        [(k, link) for i, k in enumerate(keys) for link in (i, i + 1)], "member long, link long")
+    labels, rounds = component_rounds(links)
+    assert {r.label for r in labels.collect()} == {0} and labels.count() == len(set(keys))
+    assert rounds <= 17
+
+
 def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
