@@ -43,7 +43,7 @@ NOTHING, UNKNOWN = -1, -2  # instead of the number of a piece
 MAX_PAIRS = 2_000_000
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 # Characters of distinct words that are indexed together.
-INDEX_CHARS = 1_000_000
+INDEX_CHARS = 400_000
 
 
 @dataclass
@@ -84,7 +84,7 @@ class Vocabulary:
     def stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether merging leaves exactly these two pieces, given by number; with -1 on the
         left, whether it leaves the right one whole."""
-        keys = (left + 1) * len(self.pieces) + np.maximum(right, 0)
+        keys = (left.astype(np.int64) + 1) * len(self.pieces) + np.maximum(right, 0)
         at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
         if (new := self.pairs[at] != keys).any():
             found = np.unique(keys[new])
@@ -170,20 +170,21 @@ def encode_words(words: list[str], vocabulary: Vocabulary) -> list[list[int]]:
     ends = np.cumsum([len(w) + 1 for w in words]) - 1
     begins = np.concatenate(([0], ends[:-1] + 1))
     codes[ends] = 0  # smaller than every character
-    order = suffix_order(codes, vocabulary.longest)
+    # Positions and pieces take 32 bits: there are several edges for every character.
+    order = suffix_order(codes, vocabulary.longest).astype(np.int32)
     first, last = piece_ranges(codes, order, vocabulary)
     counts = last - first
     # Occurrences of all pieces: the ranges of the order, one after the other.
-    shift = np.repeat(first - np.concatenate(([0], np.cumsum(counts)[:-1])), counts)
-    starts = order[np.arange(len(shift)) + shift]
-    pieces = np.repeat(np.arange(len(counts)), counts)
+    shift = first - np.concatenate(([0], np.cumsum(counts)[:-1]))
+    pieces = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+    starts = order[np.arange(len(pieces)) + shift[pieces]]
     single = np.zeros(len(codes), bool)
     single[starts[vocabulary.sizes[pieces] == 1]] = True
     single[ends] = True
-    unknown = np.flatnonzero(~single)  # characters without a piece are edges too
+    unknown = np.flatnonzero(~single).astype(np.int32)  # characters without a piece are edges too
     starts = np.concatenate([starts, unknown])
-    pieces = np.concatenate([pieces, np.full(len(unknown), UNKNOWN)])
-    place = starts - np.repeat(begins, ends - begins + 1)[starts]
+    pieces = np.concatenate([pieces, np.full(len(unknown), UNKNOWN, np.int32)])
+    place = starts - np.repeat(begins.astype(np.int32), ends - begins + 1)[starts]
     best = relax(starts, pieces, place, len(codes), vocabulary)
 
     # Back from the ends of all words at once, piece by piece.
