@@ -26,12 +26,12 @@ longer than the batch limit is indexed alone.  Extra columns are kept, whatever
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,6 +40,7 @@ from sentencepiece import sentencepiece_model_pb2
 SPACE = "▁"
 NORMAL, BYTE = 1, 6  # kinds of pieces in the model file
 NOTHING, UNKNOWN = -1, -2  # instead of the number of a piece
+MAX_KNOWN = 250_000  # words whose ids a worker keeps
 MAX_PAIRS = 2_000_000
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 # Characters of distinct words that are indexed together.
@@ -54,6 +55,7 @@ class Vocabulary:
     scores: dict[str, float]
     ids: dict[str, int]
     byte_ids: list[int]
+    known: dict[str, bytes] = field(default_factory=dict)  # ids of common words
     # Pairs of neighbours seen so far, in order, and whether they stay apart.
     pairs: np.ndarray = field(default_factory=lambda: np.array([-1]))
     fits: np.ndarray = field(default_factory=lambda: np.array([False]))
@@ -164,8 +166,8 @@ def piece_ranges(codes: np.ndarray, order: np.ndarray, vocabulary: Vocabulary) -
     return search(False), search(True)
 
 
-def encode_words(words: list[str], vocabulary: Vocabulary) -> list[list[int]]:
-    """The ids of every word."""
+def encode_words(words: list[str], vocabulary: Vocabulary) -> list[bytes]:
+    """The ids of every word, as packed 32-bit integers."""
     codes = np.frombuffer(("\0".join(words) + "\0").encode("utf-32-le"), np.int32) + 1
     ends = np.cumsum([len(w) + 1 for w in words]) - 1
     begins = np.concatenate(([0], ends[:-1] + 1))
@@ -196,13 +198,16 @@ def encode_words(words: list[str], vocabulary: Vocabulary) -> list[list[int]]:
         marked[at] = np.where(piece == UNKNOWN, UNKNOWN, vocabulary.piece_ids[piece])
         at, stop = at[at > stop], stop[at > stop]
     used = np.flatnonzero(marked != NOTHING)
-    ids = marked[used].tolist()
+    ids = marked[used].astype(np.int32)
     bounds = np.searchsorted(used, np.append(begins, len(codes))).tolist()
-    out = [ids[a:b] for a, b in zip(bounds, bounds[1:], strict=False)]
-    for word in np.unique(np.searchsorted(ends, used[marked[used] == UNKNOWN])).tolist():
-        chars = [words[word][i - int(begins[word])] for i in used[bounds[word]:bounds[word + 1]].tolist()]
-        out[word] = [i for found, char in zip(out[word], chars, strict=True) for i in (
-            [found] if found != UNKNOWN else [vocabulary.byte_ids[b] for b in char.encode()])]
+    packed = ids.tobytes()
+    out = [packed[4 * a:4 * b] for a, b in zip(bounds, bounds[1:], strict=False)]
+    for word in np.unique(np.searchsorted(ends, used[ids == UNKNOWN])).tolist():
+        places = (used[bounds[word]:bounds[word + 1]] - begins[word]).tolist()
+        found = ids[bounds[word]:bounds[word + 1]].tolist()
+        out[word] = np.array([i for at, one in zip(places, found, strict=True) for i in (
+            [one] if one != UNKNOWN else [vocabulary.byte_ids[b] for b in words[word][at].encode()])],
+            np.int32).tobytes()
     return out
 
 
@@ -227,35 +232,47 @@ def relax(starts: np.ndarray, pieces: np.ndarray, place: np.ndarray, size: int,
     return best
 
 
-def encode_texts(texts: list[str], vocabulary: Vocabulary) -> Iterator[np.ndarray]:
-    """The ids of every text; words are indexed once per about ``INDEX_CHARS`` characters."""
+def encode_texts(texts: Iterable[str], vocabulary: Vocabulary) -> Iterator[np.ndarray]:
+    """The ids of every text; new words are indexed once about ``INDEX_CHARS`` have gathered."""
     waiting: list[list[str]] = []
-    distinct: dict[str, list[int]] = {}
-    size = 0
+    new: dict[str, bytes] = {}
+    known, size = vocabulary.known, 0
 
     def finish() -> Iterator[np.ndarray]:
-        if distinct:
-            distinct.update(zip(distinct, encode_words(list(distinct), vocabulary), strict=True))
+        nonlocal new, waiting, size
+        if new:
+            new = dict(zip(new, encode_words(list(new), vocabulary), strict=True))
         for words in waiting:
-            yield np.fromiter(chain.from_iterable(map(distinct.__getitem__, words)), np.int32)
+            yield np.frombuffer(b"".join([known.get(w) or new[w] for w in words]), np.int32)
+        if len(known) < MAX_KNOWN:
+            known.update(new)
+        waiting, new, size = [], {}, 0
 
     for text in texts:
         words = WORD.findall(SPACE + text.replace(" ", SPACE)) if text else []
         waiting.append(words)
-        for word in set(words):
-            if word not in distinct:
-                distinct[word] = []
+        for word in words:
+            if word not in known and word not in new:
+                new[word] = b""
                 size += len(word) + 1
         if size >= INDEX_CHARS:
             yield from finish()
-            waiting, distinct, size = [], {}, 0
     yield from finish()
 
 
-def decode_ids(ids: np.ndarray, vocabulary: Vocabulary) -> str:
-    """The text of a sequence of ids."""
-    data = b"".join(map(vocabulary.values.__getitem__, ids.tolist()))
-    return data.decode("utf-8", "replace").removeprefix(" ")
+def decode_batch(ids: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
+    """The text of every sequence of ids."""
+    offsets = np.concatenate(([0], np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy())))
+    # The bytes of all pieces, one after the other, are the bytes of all texts.
+    found = pa.array(vocabulary.values, pa.binary()).take(ids.flatten())
+    places = np.frombuffer(found.buffers()[1], np.int32) if len(found) else np.zeros(1, np.int32)
+    data = pa.BinaryArray.from_buffers(pa.binary(), len(ids), [
+        None, pa.py_buffer(places[offsets].tobytes()), found.buffers()[2]])
+    try:
+        text = data.cast(pa.string())
+    except pa.ArrowInvalid:  # ids that no text has can give broken characters
+        text = pa.array([v.as_py().decode("utf-8", "replace") for v in data], pa.string())
+    return pc.if_else(pc.starts_with(text, " "), pc.utf8_slice_codeunits(text, 1), text)
 
 
 def encoder(docs: DataFrame, vocabulary: Vocabulary):
@@ -264,12 +281,13 @@ def encoder(docs: DataFrame, vocabulary: Vocabulary):
 
     @F.arrow_udf(T.ArrayType(T.IntegerType(), False))
     def encode(text: pa.Array) -> pa.Array:
-        found = list(encode_texts([v.as_py() or "" for v in text], shared.value))
+        found = list(encode_texts((v.as_py() or "" for v in text), shared.value))
         offsets = np.concatenate(([0], np.cumsum([len(x) for x in found]))).astype(np.int32)
         flat = np.concatenate(found) if found else np.array([], np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat, pa.int32()))
 
-    return encode
+    # Spark repeats a deterministic function wherever its column is used.
+    return encode.asNondeterministic()
 
 
 def decoder(docs: DataFrame, vocabulary: Vocabulary):
@@ -278,8 +296,7 @@ def decoder(docs: DataFrame, vocabulary: Vocabulary):
 
     @F.arrow_udf(T.StringType())
     def decode(ids: pa.Array) -> pa.Array:
-        return pa.array([decode_ids(v.values.to_numpy() if v.is_valid else np.array([], np.int32), shared.value)
-                         for v in ids], pa.string())
+        return decode_batch(ids, shared.value)
 
     return decode
 

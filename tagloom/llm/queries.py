@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tagloom.llm import (
     compression, exact, licences, lines, mixing, neighbours, personal, pieces, simhash, urls)
-from tagloom.plans.materialize import materialize
 from tagloom.sources.tables import read_table
 
 
@@ -97,8 +96,7 @@ def tokenizer_model() -> str:
 def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """SentencePiece ids of every document, and whether they decode to its text."""
     model = tokenizer_model()
-    encoded = materialize(pieces.encode_documents(
-        read_table(spark, data_dir, "documents").select("doc_id", "text"), model), "token-ids")
+    encoded = pieces.encode_documents(read_table(spark, data_dir, "documents").select("doc_id", "text"), model)
     decoded = pieces.decode_documents(encoded, model, into="decoded")
     return decoded.select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids",
                           (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))

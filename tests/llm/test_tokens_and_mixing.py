@@ -2,7 +2,7 @@
 
 import random
 
-import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -33,7 +33,8 @@ def test_words_are_indexed_in_parts(model, monkeypatch):
     monkeypatch.setattr(pieces, "INDEX_CHARS", 5)
     monkeypatch.setattr(pieces, "MAX_PAIRS", 10)
     assert [x.tolist() for x in pieces.encode_texts(TEXTS, vocabulary)] == whole
-    assert pieces.decode_ids(np.array([], np.int32), vocabulary) == ""
+    broken = pa.array([whole[1], [], None, [vocabulary.byte_ids[200]]], pa.list_(pa.int32()))
+    assert pieces.decode_batch(broken, vocabulary).to_pylist() == [" a", "", "", "\ufffd"]
 
 
 def test_mix_reaches_its_targets(spark, documents):
