@@ -40,13 +40,19 @@ from sentencepiece import sentencepiece_model_pb2
 SPACE = "▁"
 NORMAL, BYTE = 1, 6  # kinds of pieces in the model file
 NOTHING, UNKNOWN = -1, -2  # instead of the number of a piece
-MAX_KNOWN = 250_000  # words whose ids a worker keeps
+MAX_KNOWN = 150_000  # words whose ids a worker keeps
 MAX_PAIRS = 2_000_000
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 # Characters of distinct words that are indexed together.
 INDEX_CHARS = 400_000
 
 
+CHECKED = T.StructType([
+    T.StructField("token_ids", T.ArrayType(T.IntegerType())),
+    T.StructField("round_trip", T.BooleanType()),
+])
+
+
 @dataclass
 class Vocabulary:
     """The pieces of a model, ordered for the search, and what is known about neighbours."""
@@ -260,6 +266,14 @@ def encode_texts(texts: Iterable[str], vocabulary: Vocabulary) -> Iterator[np.nd
     yield from finish()
 
 
+def encode_batch(text: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
+    """The ids of every text, as one Arrow array."""
+    found = list(encode_texts((v.as_py() or "" for v in text), vocabulary))
+    offsets = np.concatenate(([0], np.cumsum([len(x) for x in found]))).astype(np.int32)
+    flat = np.concatenate(found) if found else np.array([], np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat, pa.int32()))
+
+
 def decode_batch(ids: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
     """The text of every sequence of ids."""
     offsets = np.concatenate(([0], np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy())))
@@ -281,10 +295,7 @@ def encoder(docs: DataFrame, vocabulary: Vocabulary):
 
     @F.arrow_udf(T.ArrayType(T.IntegerType(), False))
     def encode(text: pa.Array) -> pa.Array:
-        found = list(encode_texts((v.as_py() or "" for v in text), shared.value))
-        offsets = np.concatenate(([0], np.cumsum([len(x) for x in found]))).astype(np.int32)
-        flat = np.concatenate(found) if found else np.array([], np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat, pa.int32()))
+        return encode_batch(text, shared.value)
 
     # Spark repeats a deterministic function wherever its column is used.
     return encode.asNondeterministic()
@@ -301,6 +312,21 @@ def decoder(docs: DataFrame, vocabulary: Vocabulary):
     return decode
 
 
+def check_documents(docs: DataFrame, model_path: str) -> DataFrame:
+    """``docs`` with the columns ``token_ids`` and ``round_trip``: whether the ids decode to the
+    text.  Both are made in one pass, so that decoded texts need not leave the task."""
+    shared = docs.sparkSession.sparkContext.broadcast(load_vocabulary(model_path))
+
+    @F.arrow_udf(CHECKED)
+    def check(text: pa.Array) -> pa.Array:
+        ids = encode_batch(text, shared.value)
+        equal = [pc.equal(decode_batch(ids[a:a + 1000], shared.value), pc.fill_null(text[a:a + 1000], ""))
+                 for a in range(0, len(text), 1000)]
+        return pa.StructArray.from_arrays([ids, pa.chunked_array(equal, pa.bool_()).combine_chunks()], CHECKED.names)
+
+    return docs.withColumn("checked", check("text")).select("*", "checked.*").drop("checked")
+
+
 def encode_documents(docs: DataFrame, model_path: str, into: str = "token_ids") -> DataFrame:
     """``docs`` with the ids of their texts in the column ``into``."""
     return docs.withColumn(into, encoder(docs, load_vocabulary(model_path))("text"))

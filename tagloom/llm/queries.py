@@ -95,8 +95,6 @@ def tokenizer_model() -> str:
 
 def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """SentencePiece ids of every document, and whether they decode to its text."""
-    model = tokenizer_model()
-    encoded = pieces.encode_documents(read_table(spark, data_dir, "documents").select("doc_id", "text"), model)
-    decoded = pieces.decode_documents(encoded, model, into="decoded")
-    return decoded.select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids",
-                          (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
+    checked = pieces.check_documents(
+        read_table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer_model())
+    return checked.select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", "round_trip")

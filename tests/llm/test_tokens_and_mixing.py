@@ -24,6 +24,9 @@ def test_ids_equal_the_library_and_decode(documents, model):
     for row in decoded:
         assert row.token_ids == ([] if row.doc_id is None else expected[row.doc_id])
         assert row.decoded == (row.text or "")
+    checked = pieces.check_documents(docs.select("doc_id", "text"), model).collect()
+    assert {r.doc_id for r in checked if r.round_trip} == {*range(len(texts)), None}
+    assert all(r.token_ids == ([] if r.doc_id is None else expected[r.doc_id]) for r in checked)
     assert pieces.encode_documents(documents([]), model).count() == 0
 
 
