@@ -111,8 +111,6 @@ def item_words(tags: Column | str) -> Column:
 def contains_within_one(tags: Column | str, text: str) -> Column:
     """True if some tag contains ``text`` as a contiguous substring.
 
-    Tags are joined with a separator character that ``text`` does not hold,
-    so a match can never span two tags.
+    Every tag contains the empty text; an item without tags contains nothing.
     """
-    sep = next(c for c in "\n\x00\x01\x02\x03" if c not in text)
-    return F.array_join(_col(tags), sep).contains(F.lit(text))
+    return F.exists(_col(tags), lambda tag: tag.contains(F.lit(text)))

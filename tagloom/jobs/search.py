@@ -48,7 +48,7 @@ TAG_SUBSTRING_SQL = (
 
 def search_any(spark: SparkSession, data_dir: str, terms: list[str] | None = None) -> DataFrame:
     """Items holding at least one of the terms."""
-    return search.search_any(catalog(spark, data_dir), terms or TERMS)
+    return search.search_any(catalog(spark, data_dir), TERMS if terms is None else terms)
 
 
 SEARCH_ANY_SQL = f"WITH {CATALOG_CTE} SELECT * FROM cat WHERE list_has_any(tags, {_sql_list(TERMS)})"
@@ -57,7 +57,7 @@ SEARCH_ANY_SQL = f"WITH {CATALOG_CTE} SELECT * FROM cat WHERE list_has_any(tags,
 def search_any_ordered(spark: SparkSession, data_dir: str,
                        terms: list[str] | None = None) -> DataFrame:
     """Items holding any of the terms, ranked by earliest matched term, then key."""
-    return search.search_any_ordered(catalog(spark, data_dir), terms or TERMS)
+    return search.search_any_ordered(catalog(spark, data_dir), TERMS if terms is None else terms)
 
 
 def _ranked_hits_sql(terms_cte: str, exclude: str | None = None) -> str:

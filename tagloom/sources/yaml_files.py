@@ -152,12 +152,8 @@ def export_catalog(catalog: DataFrame, path: str, files: int | None = None) -> s
     Keys are sorted within and across files; each file is a complete mapping.
     ``files`` defaults to about one per ``ROWS_PER_FILE`` items.  Returns ``path``.
     """
-    spark = catalog.sparkSession
     if files is None:
-        # About ROWS_PER_FILE items per file, at most one file per shuffle partition.
-        limit = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        rows = catalog.count()
-        files = max(1, min(limit, -(-rows // ROWS_PER_FILE)))
+        files = max(1, -(-catalog.count() // ROWS_PER_FILE))
     ranged = catalog.repartitionByRange(files, "item_id").sortWithinPartitions("item_id")
     text = ranged.select("item_id", "tags").mapInPandas(_render_batches, "value string")
     text.write.mode("errorifexists").text(path)

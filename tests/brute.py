@@ -1,25 +1,31 @@
-"""Slow, obvious plain-Python implementations used by the tests as oracles."""
+"""Expected results from the stated laws, in plain Python."""
 
 from __future__ import annotations
 
+from collections import defaultdict
+from itertools import chain
 
-def apply_one(store: dict, item_id: str, tags: list, overwrite: bool) -> None:
-    """Apply one change the slow, obvious way."""
-    if item_id not in store or overwrite:
-        store[item_id] = list(tags)
-    else:
-        current = store[item_id]
-        for t in tags:
-            if t not in current:
-                current.append(t)
+
+def list_after(events: list[tuple[list, bool]]) -> list:
+    """An item's list after ``events`` (tags, overwrite): the tags of its last overwrite, or else
+    of its first event, then every other tag in the order of its first later appearance."""
+    reset = max((i for i, (_, overwrite) in enumerate(events) if overwrite), default=0)
+    kept = events[reset][0]
+    later = dict.fromkeys(chain.from_iterable(tags for tags, _ in events[reset + 1:]))
+    return [*kept, *(t for t in later if t not in kept)]
+
+
+def events_by_item(start: dict, changes: list[tuple]) -> dict[str, list]:
+    """(order, tags, overwrite) per item, the starting catalog first."""
+    events = defaultdict(list, {k: [(None, v, True)] for k, v in start.items()})
+    for order, item_id, tags, overwrite in sorted(changes, key=lambda c: c[0]):
+        events[item_id].append((order, tags, overwrite))
+    return events
 
 
 def fold(start: dict, changes: list[tuple]) -> dict:
-    """``changes`` as (order, item_id, tags, overwrite), applied in order."""
-    store = {k: list(v) for k, v in start.items()}
-    for _, item_id, tags, overwrite in sorted(changes, key=lambda c: c[0]):
-        apply_one(store, item_id, tags, overwrite)
-    return store
+    """The catalog after ``changes`` (order, item_id, tags, overwrite)."""
+    return {k: list_after([e[1:] for e in events]) for k, events in events_by_item(start, changes).items()}
 
 
 def components(items: dict) -> dict:
@@ -45,13 +51,12 @@ def components(items: dict) -> dict:
 
 
 def history(start: dict, changes: list[tuple]) -> dict:
-    """seq -> (action, tags_after, changed), applying changes one at a time."""
-    store = {k: list(v) for k, v in start.items()}
+    """seq -> (action, tags_after, changed) of every change."""
     out = {}
-    for seq, item_id, tags, overwrite in sorted(changes, key=lambda c: c[0]):
-        before = list(store[item_id]) if item_id in store else None
-        action = "insert" if before is None else ("overwrite" if overwrite else "append")
-        apply_one(store, item_id, tags, overwrite)
-        after = list(store[item_id])
-        out[seq] = (action, after, before is None or after != before)
+    for events in events_by_item(start, changes).values():
+        lists = [list_after([e[1:] for e in events[:n]]) for n in range(1, len(events) + 1)]
+        for n, (seq, _, overwrite) in enumerate(events):
+            if seq is not None:
+                action = "insert" if n == 0 else "overwrite" if overwrite else "append"
+                out[seq] = (action, lists[n], n == 0 or lists[n] != lists[n - 1])
     return out

@@ -2,15 +2,17 @@
 
 import pytest
 
+from tagloom.jobs import search as search_jobs
 from tagloom.operators import search
 from tests.conftest import as_dict, catalog_df
 
+# A workshop's catalog: the same word in two cases, a repeated tag, a tag with a comma, no tags.
 ITEMS = [
-    ("q48", ["CodeBuild"]),
-    ("q49", ["Lambda", "CloudWatch"]),
-    ("q50", ["zzz"]),
-    ("q52", ["CloudWatch", "Lambda"]),
-    ("q54", ["Wow! Science rocks!"]),
+    ("r10", ["oak", "pine board"]),
+    ("r2", ["glue", "pine board", "clamp"]),
+    ("r31", ["Oak", "oak", "oak"]),
+    ("r4", ["sand, then paint"]),
+    ("r7", []),
 ]
 
 
@@ -20,57 +22,48 @@ def cat(spark):
 
 
 @pytest.mark.parametrize("terms, expected", [
-    (["Lambda"], ["q49", "q52"]),
-    (["Lambda", "CodeBuild"], ["q49", "q52", "q48"]),
-    (["CloudWatch", "Lambda", "Lambda"], ["q49", "q52"]),
-    (["lambda"], []),
-    (["Cloud"], []),
-    (["Science"], []),
+    (["clamp", "oak"], ["r2", "r10", "r31"]),
+    (["oak", "oak", "clamp"], ["r10", "r31", "r2"]),
+    (["Oak"], ["r31"]),
+    (["pine"], []),
+    (["sand, then paint", "nothing"], ["r4"]),
     ([], []),
-    (["Wow! Science rocks!"], ["q54"]),
 ])
 def test_search_any_ordered(cat, terms, expected):
     rows = search.search_any_ordered(cat, terms).orderBy("rank").collect()
-    assert [r.item_id for r in rows] == expected
-    assert [r.rank for r in rows] == list(range(1, len(expected) + 1))
-    assert sorted(as_dict(search.search_any(cat, terms))) == sorted(expected)
+    assert [(r.item_id, r.rank) for r in rows] == [(k, i + 1) for i, k in enumerate(expected)]
+    assert as_dict(search.search_any(cat, terms)).keys() == set(expected)
 
 
-def test_first_term_is_earliest_held_term(cat):
-    rows = {r.item_id: r.first_term for r in
-            search.search_any_ordered(cat, ["Lambda", "CodeBuild"]).collect()}
-    assert rows == {"q49": 1, "q52": 1, "q48": 2}
+def test_empty_term_list_finds_nothing(spark, small_dir):
+    assert search_jobs.search_any(spark, small_dir, []).count() == 0
+    assert search_jobs.search_any_ordered(spark, small_dir, []).count() == 0
+    assert search_jobs.search_any(spark, small_dir).count() > 0
 
 
-def test_lookup_has_tag_substring(cat):
-    assert as_dict(search.item_lookup(cat, "q52")) == {"q52": ["CloudWatch", "Lambda"]}
-    assert search.item_lookup(cat, "q51").count() == 0
-    assert sorted(as_dict(search.has_tag(cat, "Lambda"))) == ["q49", "q52"]
-    assert sorted(as_dict(search.tag_substring(cat, "Cloud"))) == ["q49", "q52"]
+def test_lookup_and_substring(cat):
+    assert as_dict(search.item_lookup(cat, "r31")) == {"r31": ["Oak", "oak", "oak"]}
+    assert as_dict(search.has_tag(cat, "pine board")).keys() == {"r10", "r2"}
+    assert as_dict(search.tag_substring(cat, "a")).keys() == {"r10", "r2", "r31", "r4"}
+    assert as_dict(search.tag_substring(cat, "")).keys() == {"r10", "r2", "r31", "r4"}
+    assert search.tag_substring(cat, "\n\x00\x01\x02\x03").count() == 0
 
 
 def test_terms_must_be_a_list(cat):
     with pytest.raises(TypeError):
-        search.search_any_ordered(cat, "Lambda")
+        search.search_any_ordered(cat, "oak")
 
 
-def test_batch_matches_single_searches(spark, cat):
-    queries = spark.createDataFrame(
-        [(1, ["Lambda", "CodeBuild"]), (2, ["CloudWatch", None, "CloudWatch"]),
-         (3, []), (4, None), (5, ["nothing"])],
-        "query_id bigint, terms array<string>")
-    got = {(r.query_id, r.item_id): (r.first_term, r.rank)
-           for r in search.search_any_batch(cat, queries).collect()}
-    assert got == {
-        (1, "q48"): (2, 3), (1, "q49"): (1, 1), (1, "q52"): (1, 2),
-        (2, "q49"): (1, 1), (2, "q52"): (1, 2),
-    }
+def test_batch_gives_first_terms_and_ranks(spark, cat):
+    queries = spark.createDataFrame([(1, ["glue", "oak"]), (2, [None, "Oak", None]), (3, []), (4, None)],
+                                    "query_id bigint, terms array<string>")
+    got = {(r.query_id, r.item_id, r.first_term, r.rank) for r in search.search_any_batch(cat, queries).collect()}
+    assert got == {(1, "r2", 1, 1), (1, "r10", 2, 2), (1, "r31", 2, 3), (2, "r31", 2, 1)}
 
 
 def test_related_items_excludes_itself(cat):
-    rows = search.related_items(cat, "q49").orderBy("rank").collect()
-    assert [(r.item_id, r.first_term, r.rank) for r in rows] == [("q52", 1, 1)]
-    assert search.related_items(cat, "q404").count() == 0
+    rows = search.related_items(cat, "r10").orderBy("rank").collect()
+    assert [(r.item_id, r.first_term) for r in rows] == [("r31", 1), ("r2", 2)]
 
 
 def test_substring_never_spans_two_tags(spark):

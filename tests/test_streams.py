@@ -4,7 +4,9 @@ import os
 import time
 
 import pytest
+from pyspark.errors import AnalysisException
 
+from tagloom.jobs import folds, streams
 from tagloom.operators import fold, search
 from tagloom.schema import CHANGES, SEARCH_HITS, TAG_QUERIES
 from tagloom.session import fresh_path
@@ -126,3 +128,27 @@ def test_entry_stream_resumes_after_a_stop(spark):
         start, clean.applicable_entries(spark.createDataFrame(rows, RAW_ENTRIES)))
     assert as_dict(catalog_stream.current_catalog(spark, root, start)) == as_dict(expected)
     assert as_dict(catalog_stream.current_catalog(spark, root, start))["q1"] == ["z", "y"]
+
+
+def test_changes_in_any_order_and_folder_tables(spark, odd_dir):
+    """The log in three files, the newest first, with a stop in between."""
+    folder = _local(fresh_path(spark, "tables"))
+    spark.read.parquet(f"{odd_dir}/tag_catalog.parquet").write.parquet(f"{folder}/tag_catalog.parquet")
+    log = spark.read.parquet(f"{odd_dir}/tag_changes.parquet").orderBy("seq").toPandas()
+    table = f"{folder}/tag_changes.parquet"
+    os.makedirs(table)
+    state = fresh_path(spark, "resumed")
+    third = len(log) // 3
+    parts = [log[2 * third:], log[:third + 50], log[third:2 * third]]
+    for i, part in enumerate(parts):
+        spark.createDataFrame(part, CHANGES).coalesce(1).write.mode("append").parquet(table)
+        if i != 1:
+            got = streams.changes_stream(spark, folder, state)
+    want = as_dict(folds.changes_fold(spark, odd_dir))
+    assert as_dict(got) == want
+    assert as_dict(streams.changes_stream(spark, folder, state)) == want
+
+
+def test_missing_table_is_an_error(spark, odd_dir):
+    with pytest.raises(AnalysisException):
+        streams.changes_stream(spark, f"{odd_dir}/none")
