@@ -37,6 +37,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import sentencepiece_model_pb2
 
+from tagloom.llm.columns import unused_name
+
 SPACE = "▁"
 NORMAL, BYTE = 1, 6  # kinds of pieces in the model file
 NOTHING, UNKNOWN = -1, -2  # instead of the number of a piece
@@ -324,7 +326,8 @@ def check_documents(docs: DataFrame, model_path: str) -> DataFrame:
                  for a in range(0, len(text), 1000)]
         return pa.StructArray.from_arrays([ids, pa.chunked_array(equal, pa.bool_()).combine_chunks()], CHECKED.names)
 
-    return docs.withColumn("checked", check("text")).select("*", "checked.*").drop("checked")
+    checked = unused_name(docs, "checked")
+    return docs.withColumn(checked, check("text")).select("*", f"{checked}.*").drop(checked)
 
 
 def encode_documents(docs: DataFrame, model_path: str, into: str = "token_ids") -> DataFrame:
