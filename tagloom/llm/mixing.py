@@ -15,6 +15,8 @@ The classifier is naive Bayes over distinct words and runs of punctuation that t
 domains apart.  Its vocabulary is learned from all labelled documents and ends at
 ``MAX_TERMS`` terms, those with most evidence, so it can be broadcast.
 
+Targets that no rates can reach are approached as far as possible.
+
 Defined cases: a null or empty text has no tokens, the labelled domains' overall
 probabilities and no influence.  Labels of null, and labelled ids without a document,
 are ignored; without any label, all rates are 1.  Rows that repeat id and text share one
@@ -37,6 +39,7 @@ MIN_TERM_DOCS = 5
 MIN_SIGMAS = 4.0  # how unevenly a term must be spread over the domains to count
 STEPS = 60
 TOLERANCE = 0.001  # of a domain's tokens
+SETTLED = 0.0001  # targets out of reach: the gaps change by no more in a step
 
 TERM = r"\p{L}{2,}|[^\p{L}\p{N}\s]+"
 
@@ -97,13 +100,15 @@ def fit_rates(posteriors: DataFrame, targets: list[float]) -> Column:
 
     present = posteriors.agg(*[F.coalesce(F.sum(F.col("tokens") * F.col(f"p{i}")), F.lit(0.0))
                                for i in range(k)]).first()
+    last = [math.inf] * k
     for _ in range(STEPS):
         mixed = posteriors.agg(*[F.coalesce(F.sum(F.col("tokens") * F.col(f"p{i}") * rate()), F.lit(0.0))
                                  for i in range(k)]).first()
         gaps = [(m - t) / max(p, 1.0) for m, t, p in zip(mixed, targets, present, strict=True)]
-        if max(map(abs, gaps)) <= TOLERANCE:
+        moved = max(abs(gap - before) for gap, before in zip(gaps, last, strict=True))
+        if max(map(abs, gaps)) <= TOLERANCE or moved <= SETTLED:
             break
-        prices = [price + gap for price, gap in zip(prices, gaps, strict=True)]
+        prices, last = [price + gap for price, gap in zip(prices, gaps, strict=True)], gaps
     return rate()
 
 

@@ -61,6 +61,13 @@ def test_mix_reaches_its_targets(spark, documents):
     assert mixing.keep_mixed(documents([]), labels, {"news": 1.0}).count() == 0
 
 
+def test_unreachable_targets_are_approached(spark):
+    # Every document is at least one tenth of domain 0, so no mix can hold less of it.
+    rows = spark.createDataFrame([(100, 0.1, 0.9), (100, 0.5, 0.5)], "tokens long, p0 double, p1 double")
+    rates = [r.rate for r in rows.select(mixing.fit_rates(rows, [0.0, 140.0]).alias("rate")).collect()]
+    assert rates[0] > 1 and rates[1] == 0
+
+
 def test_licences_need_their_sentences_in_order(documents):
     bsd = [licences.SENTENCES[f"bsd-{x}"] for x in ("grant", "source", "binary", "names")]
     wrapped = "# " + licences.SENTENCES["mit-grant"].replace("software and", "\n# software and") + "\n# " \
