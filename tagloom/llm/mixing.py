@@ -12,8 +12,9 @@ through one number per domain.  The driver holds those numbers; every step is on
 aggregation over (tokens, probabilities), never over texts.
 
 The classifier is naive Bayes over distinct words and runs of punctuation that tell
-domains apart.  Its vocabulary is learned from all labelled documents and ends at
-``MAX_TERMS`` terms, those with most evidence, so it can be broadcast.
+domains apart.  It is learned from about ``MAX_LABELLED`` labelled documents at most, chosen
+by a hash of their ids; their labels are broadcast, so that no text is shuffled.  The
+vocabulary ends at ``MAX_TERMS`` terms, those with most evidence, and is broadcast too.
 
 Targets that no rates can reach are approached as far as possible.
 
@@ -34,6 +35,7 @@ from tagloom.llm.columns import row_key, unused_name
 from tagloom.plans.broadcast import join_small
 from tagloom.plans.materialize import materialize
 
+MAX_LABELLED = 200_000
 MAX_TERMS = 50_000
 MIN_TERM_DOCS = 5
 MIN_SIGMAS = 4.0  # how unevenly a term must be spread over the domains to count
@@ -53,6 +55,8 @@ def learn_domains(docs: DataFrame, labelled: DataFrame) -> tuple[DataFrame, dict
     """The vocabulary (``term`` and one log-likelihood column ``w0``, ``w1``, ... per domain) and the
     share of every domain, from ``labelled`` (``doc_id``, ``domain``)."""
     labelled = labelled.where("doc_id IS NOT NULL AND domain IS NOT NULL").distinct()
+    chance = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
+    labelled = F.broadcast(labelled.where(chance < MAX_LABELLED / max(labelled.count(), 1)))
     sizes = {r["domain"]: r["count"] for r in labelled.join(docs.select("doc_id"), "doc_id")
              .groupBy("domain").count().orderBy("domain").collect()}
     total = sum(sizes.values())
