@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagloom.jobs.inputs import CATALOG_CTE, CHANGES_CTE, catalog, changes
 from tagloom.operators import clean
+from tagloom.session import fresh_path
 from tagloom.sources.tables import read_table
 
 
@@ -18,7 +19,11 @@ CATALOG_CLEAN_SQL = f"WITH {CATALOG_CTE} SELECT item_id, tags FROM cat"
 
 
 def changes_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The change log with copies merged, keyless rows left out and nulls made explicit."""
+    """The change log with copies merged and nulls made explicit.
+
+    Changes that name no item are set aside in a quarantine table.
+    """
+    changes_rejects(spark, data_dir).write.parquet(fresh_path(spark, "change-rejects"))
     return changes(spark, data_dir)
 
 
