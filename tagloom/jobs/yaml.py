@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tagloom.jobs.inputs import catalog
 from tagloom.jobs.validation import CATALOG_CLEAN_SQL
 from tagloom.operators import fold
+from tagloom.plans.materialize import materialize
 from tagloom.session import fresh_path
 from tagloom.sources import yaml_files
 from tagloom.sources.snapshots import snapshot
@@ -17,11 +18,26 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "catalog_yaml")
 
 
+def _parsed(spark: SparkSession, files: DataFrame) -> DataFrame:
+    """All files parsed once; invalid ones are set aside in a quarantine table."""
+    parsed = materialize(yaml_files.parse_files(files), "yaml-parsed")
+    yaml_files.rejected_files(parsed).write.parquet(fresh_path(spark, "yaml-rejects"))
+    return parsed
+
+
 def yaml_catalog_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the YAML files, quarantine invalid ones, and snapshot the loaded catalog."""
+    return snapshot(yaml_files.last_entries(_parsed(spark, _files(spark, data_dir))), "yaml-load")
+
+
+def yaml_catalog_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add what the YAML files hold to the catalog, losing no stored tag, as a new snapshot.
+
+    Files apply from the oldest to the newest; invalid ones are quarantined.
+    """
     files = _files(spark, data_dir)
-    yaml_files.load_errors(files).write.parquet(fresh_path(spark, "yaml-rejects"))
-    return snapshot(yaml_files.load_catalog(files), "yaml-load")
+    added = yaml_files.file_changes(_parsed(spark, files), files)
+    return snapshot(fold.fold_changes(catalog(spark, data_dir), added), "yaml-import")
 
 
 def yaml_load_errors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,12 +27,9 @@ from tagloom.plans.ordinal import number_rows
 from tagloom.plans.skew import heavy_keys, salted_join
 
 
-def tag_history(
-    start: DataFrame | None,
-    changes: DataFrame,
-    heavy_rows: int | None = None,
-) -> DataFrame:
-    """One row per change: seq, item_id, action, tags_after, changed."""
+def segments(start: DataFrame | None, changes: DataFrame) -> DataFrame:
+    """Every event of an item with its position ``n``, whether it is a ``reset``, and the
+    segment ``k`` (from 1) that it belongs to.  Catalog rows are events of kind 0."""
     ev = changes.select("item_id", F.lit(1).alias("kind"), "seq", "tags", "overwrite")
     if start is not None:
         ev = start.select("item_id", F.lit(0).alias("kind"), F.lit(None).cast("long").alias("seq"),
@@ -40,15 +37,22 @@ def tag_history(
     at = [F.col("kind"), F.col("seq")]
 
     # n: position of the event within its item; a reset is the first event or an overwrite.
-    ev = number_rows(ev, ["item_id"], at, "n")
+    ev = number_rows(ev, ["item_id"], at, "n", "bigint")
     ev = ev.withColumn("reset", F.col("overwrite") | (F.col("n") == 1))
     # m: position among the item's events of the same kind (reset or not).
-    ev = number_rows(ev, ["item_id", "reset"], at, "m")
+    ev = number_rows(ev, ["item_id", "reset"], at, "m", "bigint")
     # k: the segment, i.e. how many resets came up to this event.
-    ev = ev.withColumn("k", F.when(F.col("reset"), F.col("m")).otherwise(F.col("n") - F.col("m")))
-    ev = ev.withColumn("seg", F.struct("item_id", "k"))
+    k = F.when(F.col("reset"), F.col("m")).otherwise(F.col("n") - F.col("m"))
+    return materialize(ev.withColumn("k", k), "history-events")
+
 
-    ev = materialize(ev, "history-events")
+def tag_history(
+    start: DataFrame | None,
+    changes: DataFrame,
+    heavy_rows: int | None = None,
+) -> DataFrame:
+    """One row per change: seq, item_id, action, tags_after, changed."""
+    ev = segments(start, changes).withColumn("seg", F.struct("item_id", "k"))
 
     plain = ev.where(~F.col("reset"))
     # First appearance of every tag among a segment's plain changes; a change's

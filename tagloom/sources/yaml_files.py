@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tagloom.plans.broadcast import join_small
+
 PARSED = T.StructType([
     T.StructField("file_path", T.StringType()),
     T.StructField("pos", T.IntegerType()),
@@ -114,17 +116,41 @@ def parse_files(files: DataFrame) -> DataFrame:
     return spread.mapInPandas(_parse_batches, PARSED)
 
 
+def valid_entries(parsed: DataFrame) -> DataFrame:
+    """The entries of the valid files among ``parsed`` (see :func:`parse_files`)."""
+    return parsed.where(F.col("error").isNull() & F.col("item_id").isNotNull())
+
+
+def last_entries(parsed: DataFrame) -> DataFrame:
+    """One row per distinct key of the valid files; its last occurrence wins."""
+    last = F.max_by(F.col("tags"), F.struct("file_path", "pos"))
+    return valid_entries(parsed).groupBy("item_id").agg(last.alias("tags"))
+
+
+def rejected_files(parsed: DataFrame) -> DataFrame:
+    """The files that could not be parsed as a catalog, with a reason."""
+    return (parsed.where(F.col("error").isNotNull())
+            .select("file_path", F.col("error").alias("reason")))
+
+
 def load_catalog(files: DataFrame) -> DataFrame:
     """The catalog held by the valid files: one row per distinct key, last occurrence wins."""
-    entries = parse_files(files).where(F.col("error").isNull() & F.col("item_id").isNotNull())
-    last = F.max_by(F.col("tags"), F.struct("file_path", "pos"))
-    return entries.groupBy("item_id").agg(last.alias("tags"))
+    return last_entries(parse_files(files))
 
 
 def load_errors(files: DataFrame) -> DataFrame:
     """The files that cannot be loaded, with a reason."""
-    return (parse_files(files).where(F.col("error").isNotNull())
-            .select("file_path", F.col("error").alias("reason")))
+    return rejected_files(parse_files(files))
+
+
+def file_changes(parsed: DataFrame, files: DataFrame) -> DataFrame:
+    """What every valid file adds to a catalog, as changes ordered by ``seq``: the file's
+    modification time, then its path.  A key repeated within a file counts once, as last given."""
+    entries = valid_entries(parsed).groupBy("file_path", "item_id").agg(
+        F.max_by("tags", "pos").alias("tags"))
+    return join_small(entries, files.select("file_path", "modified_at"), "file_path").select(
+        F.struct("modified_at", "file_path").alias("seq"), "item_id", "tags",
+        F.lit(False).alias("overwrite"))
 
 
 def read_folder(spark: SparkSession, path: str) -> DataFrame:
