@@ -1,9 +1,9 @@
 """Preparing a corpus for training, in five stages over the table of documents.
 
-Quality rules drop poor texts, shared lines are cut out of the rest, one document of
-each group of near-copies stays, the mix is brought to its target shares, and what is
-left becomes token ids.  Every stage is written to the session's shared work folder
-and read again by the next one.
+Quality rules drop poor texts, lines that many documents share stay in the first of them
+only, one document of each group of near-copies stays, the mix is brought to its target
+shares, and what is left becomes token ids.  Every stage is written to the session's shared
+work folder and read again by the next one.
 
 Defined cases: an empty table passes through every stage.  Null texts go in the first
 stage.  Extra columns are kept by all stages but the last, whatever their names.
@@ -25,8 +25,9 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the lines that at least ten of them share."""
-    cleaned = lines.drop_repeated_lines(docs)
+    """All documents; a line that at least ten of them share stays in the first one only, so that
+    a text with many copies is left once."""
+    cleaned = lines.drop_repeated_lines(docs, keep_first=True)
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
 
