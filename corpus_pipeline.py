@@ -39,7 +39,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A mix of nearly nothing but clean prose, each document at most once."""
     labels = queries.domain_labels(spark, sf_dir)
-    return mixing.keep_mixed(docs, labels, queries.DOMAIN_SHARES, headroom=0.02)
+    return mixing.keep_mixed(docs, labels, queries.DOMAIN_SHARES, headroom=0.02, unwanted=queries.UNWANTED)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,6 +16,9 @@ domains apart.  It is learned from about ``MAX_LABELLED`` labelled documents at
 by a hash of their ids; their labels are broadcast, so that no text is shuffled.  The
 vocabulary ends at ``MAX_TERMS`` terms, those with most evidence, and is broadcast too.
 
+Shares of unwanted domains can be upper limits: such a domain is thinned out when it has
+more, and however little of it there is, the others are not reduced to match.
+
 Targets that no rates can reach are approached as far as possible.
 
 Defined cases: a null or empty text has no tokens, the labelled domains' overall
@@ -27,6 +30,7 @@ rate.  Extra columns are kept, whatever their names.
 from __future__ import annotations
 
 import math
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -94,8 +98,9 @@ def domain_posteriors(docs: DataFrame, vocabulary: DataFrame, shares: dict[str,
     return scored.select("doc", "tokens", *[(F.col(f"e{i}") / total).alias(f"p{i}") for i in range(len(logs))])
 
 
-def fit_rates(posteriors: DataFrame, targets: list[float]) -> Column:
-    """The rate of a row of ``posteriors``: nearest to 1, with ``targets`` expected tokens per domain."""
+def fit_rates(posteriors: DataFrame, targets: list[float], limits: Collection[int] = ()) -> Column:
+    """The rate of a row of ``posteriors``: nearest to 1, with ``targets`` expected tokens per domain,
+    or at most as many for the domains whose numbers are in ``limits``."""
     k = len(targets)
     prices = [0.0] * k
 
@@ -109,6 +114,8 @@ def fit_rates(posteriors: DataFrame, targets: list[float]) -> Column:
         mixed = posteriors.agg(*[F.coalesce(F.sum(F.col("tokens") * F.col(f"p{i}") * rate()), F.lit(0.0))
                                  for i in range(k)]).first()
         gaps = [(m - t) / max(p, 1.0) for m, t, p in zip(mixed, targets, present, strict=True)]
+        # The price of a limit is never negative: it holds tokens back, and adds none.
+        gaps = [max(gap, -prices[i]) if i in limits else gap for i, gap in enumerate(gaps)]
         moved = max(abs(gap - before) for gap, before in zip(gaps, last, strict=True))
         if max(map(abs, gaps)) <= TOLERANCE or moved <= SETTLED:
             break
@@ -117,11 +124,12 @@ def fit_rates(posteriors: DataFrame, targets: list[float]) -> Column:
 
 
 def mixing_rates(docs: DataFrame, labelled: DataFrame, shares: dict[str, float],
-                 headroom: float = 0.0) -> DataFrame:
+                 headroom: float = 0.0, unwanted: Collection[str] = ()) -> DataFrame:
     """``doc``, ``tokens``, the domains' probabilities and the ``rate`` of every document.
 
     ``shares`` maps domains to parts of the mix, 1 in total.  The mix is as large as it can be
-    without repeating a domain, times 1 + ``headroom``.
+    without repeating a domain, times 1 + ``headroom``.  The shares of ``unwanted`` domains are
+    upper limits and do not bound its size, unless no other domain is labelled.
     """
     vocabulary, known = learn_domains(docs, labelled)
     if not known:
@@ -131,10 +139,12 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, shares: dict[str, float],
     present = posteriors.agg(*[F.coalesce(F.sum(F.col("tokens") * F.col(f"p{i}")), F.lit(0.0))
                                for i in range(len(known))]).first()
     wanted = [shares.get(d, 0.0) for d in known]
-    size = min((p / s for p, s in zip(present, wanted, strict=True) if s > 0), default=0.0)
+    sizes = {d: p / s for d, p, s in zip(known, present, wanted, strict=True) if s > 0}
+    size = min((x for d, x in sizes.items() if d not in unwanted), default=max(sizes.values(), default=0.0))
     targets = [s * size * (1 + headroom) for s in wanted]
+    limits = [i for i, d in enumerate(known) if d in unwanted]
     named = [F.col(f"p{i}").alias(f"p_{d}") for i, d in enumerate(known)]
-    return posteriors.select("doc", "tokens", *named, fit_rates(posteriors, targets).alias("rate"))
+    return posteriors.select("doc", "tokens", *named, fit_rates(posteriors, targets, limits).alias("rate"))
 
 
 def copy_count(rate: Column, doc: Column) -> Column:
@@ -145,9 +155,9 @@ def copy_count(rate: Column, doc: Column) -> Column:
 
 
 def keep_mixed(docs: DataFrame, labelled: DataFrame, shares: dict[str, float],
-               headroom: float = 0.0) -> DataFrame:
+               headroom: float = 0.0, unwanted: Collection[str] = ()) -> DataFrame:
     """The documents of the mix, each at most once, with all their columns."""
-    rates = mixing_rates(docs, labelled, shares, headroom)
+    rates = mixing_rates(docs, labelled, shares, headroom, unwanted)
     doc = unused_name(docs, "doc")
     gone = materialize(rates.where(copy_count(F.col("rate"), F.col("doc")) < 1)
                        .select(F.col("doc").alias(doc)), "left-out")

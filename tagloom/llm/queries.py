@@ -56,8 +56,9 @@ def page_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return urls.judge_pages(read_table(spark, data_dir, "pages"), outcomes, ADDRESS_RULES)
 
 
-# Parts of all tokens in the mix.
+# Parts of all tokens in the mix; at most as much of the unwanted domains.
 DOMAIN_SHARES = {"prose": 0.99, "abusive": 0.005, "poor": 0.005}
+UNWANTED = ("abusive", "poor")
 
 
 def domain_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +71,8 @@ def domain_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixing_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rate at which every document enters a mix of mostly clean prose."""
     rates = mixing.mixing_rates(read_table(spark, data_dir, "documents"),
-                                domain_labels(spark, data_dir), DOMAIN_SHARES, headroom=0.02)
+                                domain_labels(spark, data_dir), DOMAIN_SHARES, headroom=0.02,
+                                unwanted=UNWANTED)
     copies = mixing.copy_count(F.col("rate"), F.col("doc"))
     return rates.select("doc.id", "*", copies.alias("copies")).drop("doc").withColumnRenamed("id", "doc_id")
 

@@ -3,6 +3,7 @@
 import random
 
 import corpus_pipeline
+from tagloom.llm import queries
 
 
 def prose(rng, lines):
@@ -18,3 +19,18 @@ def test_a_text_with_many_copies_is_left_once(spark):
     for _, stage in corpus_pipeline.STAGES[:3]:
         docs = stage(spark, docs, "")
     assert sorted(r.text for r in docs.collect() if r.text) == sorted([copied, *others])
+
+
+def test_clean_text_stays_when_there_is_hardly_any_poor_text(spark, tmp_path):
+    rng = random.Random(12)
+    words = {True: "river stone garden letter".split(), False: "zzz qqq xxx !!!".split()}
+    rows = [(i, " ".join(rng.choice([*words[i >= 6], "the", "and"]) for _ in range(10 + 190 * (i >= 6))))
+            for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(i, int(i >= 6), 0) for i in range(3000)], "doc_id long, quality int, toxic int") \
+        .write.parquet(str(tmp_path / "labels.parquet"))
+    kept = corpus_pipeline.source_mixing(spark, docs, str(tmp_path))
+    assert {r.doc_id for r in kept.collect()} >= set(range(6, 3000))
+    rates = queries.mixing_weights(spark, str(tmp_path)).where("doc_id >= 6")
+    assert rates.where("rate >= 1").count() == 2994
