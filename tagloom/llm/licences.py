@@ -2,10 +2,10 @@
 
 A text is split into sentences, each normalised to lower-case words.  A sentence
 that a known licence contains gets that sentence's identifier; all others are
-passed over.  A licence is recognised when the identifiers of its rule occur in
-their order.  Licences share sentences, and their order and company tell them
-apart: a rule that is part of a longer one counts only where the longer one does
-not match.
+passed over.  Where a licence names its holder, any words fit.  A licence is
+recognised when the identifiers of its rule occur in their order.  Licences share
+sentences, and their order and company tell them apart: a rule that is part of a
+longer one counts only where the longer one does not match.
 
 Everything is one projection of built-in functions over a table of sentences that
 is fixed in size.  Texts that contain none of the words that every known sentence
@@ -19,11 +19,13 @@ are ignored.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Identifier -> sentence, as the licences and their usual notices have it.
+# Identifier -> sentence, as the licences and their usual notices have it; <holder> and <work>
+# stand for any words.
 SENTENCES = {
     "mit-notice": "Released under the MIT License.",
     "mit-notice-2": "Licensed under the MIT License.",
@@ -56,9 +58,19 @@ SENTENCES = {
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of "
                   "conditions and the following disclaimer in the documentation and/or other materials "
                   "provided with the distribution.",
-    "bsd-names": "Neither the name of the copyright holder nor the names of its contributors may be used to "
+    "bsd-names": "Neither the name of <holder> nor the names of its contributors may be used to "
                  "endorse or promote products derived from this software without specific prior written "
                  "permission.",
+    "bsd-author": "The name of <holder> may not be used to endorse or promote products derived from this "
+                  "software without specific prior written permission.",
+    "bsd-adverts": "All advertising materials mentioning features or use of this software must display the "
+                   "following acknowledgement:",
+    "unlicense": "This is free and unencumbered software released into the public domain.",
+    "cc0-title": "CC0 1.0 Universal",
+    "cc0-notice": "Licensed under CC0 1.0.",
+    "cc0-waiver": "To the extent possible under law, <holder> has waived all copyright and related or "
+                  "neighboring rights to <work>.",
+    "lgpl3-title": "GNU Lesser General Public License Version 3, 29 June 2007",
     "mpl-grant": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "cc-by": "Licensed under CC BY 4.0.",
     "cc-by-sa": "Licensed under CC BY-SA 4.0.",
@@ -77,13 +89,61 @@ RULES = (
     ("GPL-2.0-or-later", ("gpl2-grant",)),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
+    ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-author")),
+    ("BSD-4-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-adverts", "bsd-names")),
+    ("BSD-4-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-adverts", "bsd-author")),
     ("MPL-2.0", ("mpl-grant",)),
     ("CC-BY-4.0", ("cc-by",)),
     ("CC-BY-SA-4.0", ("cc-by-sa",)),
     ("CC-BY-NC-4.0", ("cc-by-nc",)),
+    ("Unlicense", ("unlicense",)),
+    ("CC0-1.0", ("cc0-title",)),
+    ("CC0-1.0", ("cc0-notice",)),
+    ("CC0-1.0", ("cc0-waiver",)),
+    ("LGPL-3.0", ("lgpl3-title",)),
 )
+
+
+def _versions() -> Iterator[tuple[str, str, str]]:
+    """(licence, identifier, sentence) of the GNU and Creative Commons licences, whose notices
+    differ in names and versions only."""
+    for short, kind, version in (("GPL", "", "2.0"), ("GPL", "", "3.0"), ("LGPL", "Library ", "2.0"),
+                                 ("LGPL", "Lesser ", "2.1"), ("LGPL", "Lesser ", "3.0"), ("AGPL", "Affero ", "3.0")):
+        licence, number = f"{short}-{version}", version.removesuffix(".0")
+        name = licence.lower().replace(".", "-")
+        gnu = f"the GNU {kind}General Public License"
+        terms = f"you can redistribute it and/or modify it under the terms of {gnu}"
+        by = "as published by the Free Software Foundation"
+        yield licence, f"{name}-notice", f"This work is licensed under {gnu}, version {number}."
+        for mark, end in ((",", ""), (";", "-2")):
+            yield (f"{licence}-or-later", f"{name}-later{end}", f"{terms} {by}{mark} either version {number} of "
+                   "the License, or (at your option) any later version.")
+            yield f"{licence}-only", f"{name}-only{end}", f"{terms} {by}{mark} version {number}."
+            yield f"{licence}-only", f"{name}-only-of{end}", f"{terms} {by}{mark} version {number} of the License."
+        yield f"{licence}-only", f"{name}-only-3", f"{terms} version {number} {by}."
+        yield (f"{licence}-only", f"{name}-only-4",
+               f"{terms.replace('terms', 'terms and conditions')}, version {number}, {by}.")
+    for rights, words in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"),
+                          ("BY-NC", "Attribution-NonCommercial"), ("BY-ND", "Attribution-NoDerivatives"),
+                          ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                          ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")):
+        for version, port in (("1.0", "Generic"), ("2.0", "Generic"), ("2.5", "Generic"), ("3.0", "Unported"),
+                              ("4.0", "International")):
+            licence = f"CC-{rights}-{version}"
+            name = licence.lower().replace(".", "-")
+            full = words if version == "4.0" else words.replace("NoDerivatives", "NoDerivs")
+            yield licence, name, f"Licensed under CC {rights} {version}."
+            yield licence, f"{name}-work", f"This work is licensed under CC {rights} {version}."
+            yield (licence, f"{name}-name",
+                   f"This work is licensed under a Creative Commons {full} {version} {port} License.")
+
+
+MORE = [row for row in _versions() if row[2] not in SENTENCES.values()]
+SENTENCES |= {name: sentence for _, name, sentence in MORE}
+RULES += tuple((licence, (name,)) for licence, name, _ in MORE)
 # Every known sentence contains one of these, in any case.
-HINTS = ("licen", "permi", "redistribut", "copyright", "free software")
+HINTS = ("licen", "permi", "redistribut", "copyright", "free software", "public domain", "cc0",
+         "advertising materials")
 
 # A sentence ends at a stop followed by white space, at an empty line, and at a line end
 # after anything but a letter, digit, comma or bracket: such a line is not wrapped.  It also
@@ -102,7 +162,10 @@ def _pieces(sentence: str) -> list[str]:
     return [p for p in (normalised(x) for x in re.split(r"(?<=[.;:!?])\s+", sentence)) if p]
 
 
-KNOWN = {"~".join(_pieces(text)): name for name, text in SENTENCES.items()}
+KNOWN = {"~".join(_pieces(text)): name for name, text in SENTENCES.items() if "<" not in text}
+# Names may hold stops ("Example Inc."), which split the sentence.
+PATTERNS = {r"\b[a-z0-9 ~]{0,200}?\b".join(map(normalised, re.split("<[a-z]+>", text.rstrip(".")))): name
+            for name, text in SENTENCES.items() if "<" in text}
 
 
 def sentence_ids(text: Column) -> Column:
@@ -114,6 +177,8 @@ def sentence_ids(text: Column) -> Column:
     joined = F.concat(F.lit("~"), F.array_join(F.filter(sentences, lambda s: s != ""), "~~"), F.lit("~"))
     for known, name in sorted(KNOWN.items(), key=lambda pair: -len(pair[0])):
         joined = F.replace(joined, F.lit("~" + known.replace("~", "~~") + "~"), F.lit(f"<{name}>"))
+    for pattern, name in PATTERNS.items():
+        joined = F.regexp_replace(joined, f"~{pattern}~", f"<{name}>")
     ids = F.regexp_extract_all(joined, F.lit("<([a-z0-9-]+)>"), F.lit(1))
     return F.when(hinted, ids).otherwise(F.array().cast("array<string>"))
 
@@ -140,5 +205,6 @@ def licence_report(docs: DataFrame) -> DataFrame:
             if _is_part(wanted, longer):
                 fits = fits & ~_in_order(F.col("listed"), longer)
         matches.append(F.when(fits, licence))
-    return named.select("doc_id", F.array_distinct(F.array_compact(F.array(*matches))).alias("licences"),
-                        "sentences")
+    licences = F.when(F.size("sentences") > 0, F.array_distinct(F.array_compact(F.array(*matches)))) \
+        .otherwise(F.array().cast("array<string>"))
+    return named.select("doc_id", licences.alias("licences"), "sentences")

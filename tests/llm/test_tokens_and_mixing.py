@@ -82,6 +82,32 @@ def test_licences_need_their_sentences_in_order(documents):
         assert any(hint in sentence.lower() for hint in licences.HINTS) or name.startswith("cc-"), name
 
 
+def test_holders_and_versions_of_licences(documents):
+    bsd = [licences.SENTENCES[f"bsd-{x}"] for x in ("grant", "source", "binary", "names")]
+    gnu = "This {} is free software; you can redistribute it and/or modify\nit under the terms of the GNU {} License"
+    by = "\nas published by the Free Software Foundation"
+    later = "\nversion {} of the License, or (at your option) any later version."
+    # The holders are made up for the test.
+    rows = [("\n".join(bsd).replace("<holder>", "Example Inc."), "BSD-3-Clause"),
+            ("\n".join(bsd).replace("<holder>", "the Université of\nX"), "BSD-3-Clause"),
+            (gnu.format("program", "Affero General Public") + by + ", either" + later.format(3), "AGPL-3.0-or-later"),
+            (gnu.format("library", "Lesser General Public") + by + "; either" + later.format(2.1), "LGPL-2.1-or-later"),
+            (gnu.format("program", "General Public") + by + "; either" + later.format(3), "GPL-3.0-or-later"),
+            (gnu.format("program", "General Public") + " version 2" + by + ".", "GPL-2.0-only"),
+            ("CC0 1.0 Universal\n\nStatement", "CC0-1.0"),
+            ("To the extent possible under law, A. Writer has waived all copyright and related or neighboring "
+             "rights to Some Tables.", "CC0-1.0"),
+            ("This is free and unencumbered software released into the public domain.\n\nAnyone", "Unlicense"),
+            ("This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.",
+             "CC-BY-SA-3.0"),
+            ("This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+             "CC-BY-ND-4.0"),
+            ("Licensed under CC BY-NC-ND 4.0.", "CC-BY-NC-ND-4.0")]
+    docs = documents([(i, text) for i, (text, _) in enumerate(rows)])
+    got = {r.doc_id: r.licences for r in licences.licence_report(docs).collect()}
+    assert got == {i: [licence] for i, (_, licence) in enumerate(rows)}
+
+
 def test_personal_spans(documents):
     # All numbers and addresses are made up for the test.
     rows = {1: None, 2: "", 3: "é😀 a@b.com_foo@bar.com", 4: "1.2.3.4.5.6.7.8 300.1.1.1",
