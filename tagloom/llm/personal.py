@@ -31,6 +31,17 @@ CONTEXT_SCORE = 0.35
 CONTEXT_CHARS = 40
 
 SPAN = "struct<kind:string,start:bigint,end:bigint,score:double>"
+# Characters after the check digits of an account number, by country.
+ACCOUNT_LENGTHS = {
+    11: "NO", 12: "BE", 14: "DK FI FK FO GL NL SD", 15: "MK SI",
+    16: "AT BA EE KZ LT LU MN XK", 17: "CH HR LI LV", 18: "BG BH CR DE GB GE IE ME RS VA",
+    19: "AE GI IL IQ OM SO TL", 20: "AD CZ ES MD PK RO SA SE SK TN VG",
+    21: "AO CV GW LY MZ PT ST", 22: "DZ IR IS TR",
+    23: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    24: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 25: "BR EG PS QA UA",
+    26: "JO KW MU YE", 27: "MT SC", 28: "LC", 29: "RU"}
+ACCOUNT = "|".join(rf"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?:\x20?+[A-Z0-9]){{{length}}}"
+                   for length, codes in ACCOUNT_LENGTHS.items())
 OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
 
@@ -91,7 +102,7 @@ BASE_KINDS = (
 )
 MORE_KINDS = (
     Kind("account", "[A-Z][0-9][0-9]",
-         r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?+[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
+         rf"(?<![A-Za-z0-9])(?:{ACCOUNT})(?![A-Za-z0-9])",
          0.6, "iban|account|bank|transfer", is_account),
     Kind("local_phone", "[0-9][0-9]",
          r"(?<![0-9+.-])(?<!\+[0-9]{1,3}[\x20(-]{1,2})\(?[0-9]{2,4}\)?[\x20.-][0-9]{3,4}"

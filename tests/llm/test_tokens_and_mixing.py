@@ -121,6 +121,16 @@ def test_personal_spans(documents):
                    7: "account:0:27", 8: "", 9: "card:0:19", 10: "phone:0:17", 11: "email:0:100004"}
 
 
+def test_accounts_end_where_their_country_says(documents):
+    # All numbers are made up for the test or taken from public examples.
+    account = "DE89 3704 0044 0532 0130 00"
+    rows = {1: f"{account} Please pay", 2: f"{account} BIC", 3: f"{account} 250 EUR", 4: f"{account}1",
+            5: f"{account}, GB82WEST12345698765432 NO93 8601 1117 947 OSLO"}
+    got = {r.doc_id: r.spans for r in personal.personal_report(documents(rows.items())).collect()}
+    assert got == {1: "account:0:27", 2: "account:0:27", 3: "account:0:27", 4: "",
+                   5: "account:0:27,account:29:51,account:52:70"}
+
+
 def test_pages_follow_rules_then_reputation(spark):
     rows = [(i, f"https://bad.spam.net/{i}", "x") for i in range(40)]
     rows += [(100 + i, f"http://Good.site{i % 4}.net?q", "x") for i in range(40)]
