@@ -108,7 +108,7 @@ MORE_KINDS = (
          r"(?<![0-9+.-])(?<!\+[0-9]{1,3}[\x20(-]{1,2})\(?[0-9]{2,4}\)?[\x20.-][0-9]{3,4}"
          r"[\x20.-][0-9]{3,4}(?![0-9.-])",
          0.3, "phone|call|tel|mobile|fax"),
-    Kind("secret", "[0-9]", r"(?<![A-Za-z0-9])[A-Za-z0-9_]{24,128}+(?![A-Za-z0-9])",
+    Kind("secret", "[0-9]", r"(?<![A-Za-z0-9])[A-Za-z0-9_]{24,}+(?![A-Za-z0-9])",
          0.3, "token|secret|password|passwd|api.?key|credential",
          lambda v: v.rlike("[0-9]") & v.rlike("[A-Za-z]")),
 )

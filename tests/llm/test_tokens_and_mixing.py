@@ -131,6 +131,13 @@ def test_accounts_end_where_their_country_says(documents):
                    5: "account:0:27,account:29:51,account:52:70"}
 
 
+def test_long_secrets_are_found(documents):
+    # The secret is made up for the test.
+    rows = [(1, "token: " + "a1b2" * 50), (2, "a1b2" * 50)]
+    got = {r.doc_id: r.spans for r in personal.personal_report(documents(rows)).collect()}
+    assert got == {1: "secret:7:207", 2: ""}
+
+
 def test_pages_follow_rules_then_reputation(spark):
     rows = [(i, f"https://bad.spam.net/{i}", "x") for i in range(40)]
     rows += [(100 + i, f"http://Good.site{i % 4}.net?q", "x") for i in range(40)]
