@@ -2,8 +2,8 @@
 
 Address rules come first.  Pages without one are judged by how labelled pages of
 the same host turned out.  Few hosts have many labels, so their shares of good
-pages are shrunk (empirical Bayes): a suffix such as ``com`` starts from the
-overall share, a registered domain from its suffix, and a host from its domain.
+pages are shrunk (empirical Bayes): a suffix such as ``com`` or ``co.uk`` starts from
+the overall share, a registered domain from its suffix, and a host from its domain.
 Each level's beta prior weighs as many pages as the spread between its groups
 suggests.  A page is blocked when even the upper bound of its host's share of
 good pages is below ``MIN_GOOD``; hosts without labels inherit their domain's share.
@@ -30,6 +30,17 @@ BOUND_SIGMAS = 1.64  # one-sided 95 %
 # Limits of the estimated correlation of pages in one group; a prior weighs 1 / rho - 1 pages.
 RHO_LIMITS = (0.001, 0.5)
 
+# Suffixes of two parts under which anyone can register a domain, by country.
+SECOND_LEVELS = {
+    "ac co gov ltd me net nhs org plc sch": "uk", "asn com edu gov id net org": "au",
+    "ac ad co ed go gr lg ne or": "jp", "ac co geek gen govt net org school": "nz", "ac co gov net org web": "za",
+    "ac co edu firm gen gov ind net org res": "in", "ac co go ne or pe re": "kr", "ac co go in mi net or": "th",
+    "ac co go my net or sch web": "id", "ac co gov k12 muni net org": "il", "ac co go me ne or sc": "ke",
+    "ac co gv or": "at", "com edu gob gov net org": "ar bo cl ec es gt mx pe sv uy ve",
+    "com edu gov net org": "bd br cn co cy eg gh gr hk lb my ng np ph pk pl pt qa sa sg tr tw ua vn"}
+PUBLIC_SUFFIXES = [f"{name}.{country}" for names, countries in SECOND_LEVELS.items()
+                   for name in names.split() for country in countries.split()]
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -72,12 +83,14 @@ def host_reputation(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
     ``pages`` has ``page_id`` and ``host``, ``outcomes`` has ``page_id`` and ``good`` (0 or 1).
     """
     labelled = pages.join(outcomes.where("good IS NOT NULL"), "page_id", "left")
-    name = F.split("host", "\\.")
+    last_two = F.substring_index("host", ".", -2)
+    is_suffix = last_two.isin(PUBLIC_SUFFIXES)
     hosts = materialize(
         labelled.groupBy("host").agg(F.count("good").alias("n"),
                                      F.coalesce(F.sum("good"), F.lit(0)).alias("good"))
-        .withColumn("domain", F.substring_index("host", ".", -2))
-        .withColumn("suffix", F.element_at(name, -1)), "host-outcomes")
+        .withColumn("domain", F.when(is_suffix, F.substring_index("host", ".", -3)).otherwise(last_two))
+        .withColumn("suffix", F.when(is_suffix, last_two).otherwise(F.substring_index("host", ".", -1))),
+        "host-outcomes")
     counts = [F.sum("n").alias("n"), F.sum("good").alias("good")]
     n, good = hosts.agg(*counts).first()
     overall = good / n if n else 1.0

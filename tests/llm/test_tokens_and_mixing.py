@@ -156,3 +156,11 @@ def test_pages_follow_rules_then_reputation(spark):
     assert got[203] == got[204] == ("", "", None, "allow")
     assert urls.judge_pages(pages.limit(0), outcomes, rules).count() == 0
     assert urls.judge_pages(pages, outcomes.limit(0), {}).where("verdict = 'allow'").count() == len(rows)
+
+
+def test_sites_under_a_shared_suffix_are_judged_apart(spark):
+    hosts = ["bad.spam.co.uk"] * 40 + [f"www.site{i % 20}.co.uk" for i in range(80)] + ["new.spam.co.uk", "new.site1.co.uk"]
+    pages = spark.createDataFrame([(i, f"http://{h}/") for i, h in enumerate(hosts)], "page_id long, url string")
+    outcomes = spark.createDataFrame([(i, int(i >= 40)) for i in range(120)], "page_id long, good int")
+    got = {r.host: r.verdict for r in urls.judge_pages(pages, outcomes, {}).collect()}
+    assert got["new.spam.co.uk"] == "block" and got["new.site1.co.uk"] == "allow"
