@@ -63,7 +63,7 @@ def query_terms(queries: DataFrame) -> DataFrame:
 
 
 def search_any_hits(catalog: DataFrame, queries: DataFrame) -> DataFrame:
-    """(query_id, item_id, tags, first_term) for every item holding a term of a query.
+    """(query_id, item_id, first_term) for every item holding a term of a query.
 
     Each item's distinct tags meet the query terms in an equi-join (the terms
     are broadcast after a size check); a partial aggregation per (query, item)
@@ -71,18 +71,26 @@ def search_any_hits(catalog: DataFrame, queries: DataFrame) -> DataFrame:
     collapses them before the shuffle.
     """
     # explode_outer: no filter is inferred and pushed below, so nothing is computed twice.
-    items = catalog.select("item_id", "tags", F.explode_outer(F.array_distinct("tags")).alias("tag"))
+    items = catalog.select("item_id", F.explode_outer(F.array_distinct("tags")).alias("tag"))
     joined = join_small(items, query_terms(queries), "tag")
-    # An item has one tag list, so grouping by it as well changes nothing but lets
-    # Spark aggregate with hash tables (an array cannot be an aggregation buffer).
-    return joined.groupBy("query_id", "item_id", "tags").agg(F.min("pos").alias("first_term"))
+    return joined.groupBy("query_id", "item_id").agg(F.min("pos").alias("first_term"))
+
+
+def with_tags(hits: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``hits`` with the tag list of their item.
+
+    Joined last, so that grouping and ranking only move keys and numbers.
+    """
+    return hits.join(catalog.select("item_id", "tags"), "item_id")
 
 
 def search_any_batch(catalog: DataFrame, queries: DataFrame) -> DataFrame:
-    """Answer a whole table of any-of-terms searches, ranked within each query."""
-    hits = search_any_hits(catalog, queries).select("query_id", "item_id", "tags", "first_term")
-    return number_rows(hits, ["query_id"], ["first_term", "item_id"]).select(
-        "query_id", "item_id", "tags", "first_term", "rank")
+    """Answer a whole table of any-of-terms searches, ranked within each query.
+
+    ``catalog`` is read twice: pass a stored table, not a long computation.
+    """
+    ranked = number_rows(search_any_hits(catalog, queries), ["query_id"], ["first_term", "item_id"])
+    return with_tags(ranked, catalog).select("query_id", "item_id", "tags", "first_term", "rank")
 
 
 def related_items(catalog: DataFrame, item_id: str) -> DataFrame:
@@ -91,6 +99,5 @@ def related_items(catalog: DataFrame, item_id: str) -> DataFrame:
     probe = (item_lookup(catalog, item_id)
              .select(F.lit(0).cast("long").alias("query_id"), F.col("tags").alias("terms")))
     hits = search_any_hits(catalog, probe).where(F.col("item_id") != F.lit(item_id))
-    hits = hits.select("item_id", "tags", "first_term")
-    return number_rows(hits, [], ["first_term", "item_id"]).select(
-        "item_id", "tags", "first_term", "rank")
+    ranked = number_rows(hits.select("item_id", "first_term"), [], ["first_term", "item_id"])
+    return with_tags(ranked, catalog).select("item_id", "tags", "first_term", "rank")

@@ -18,6 +18,9 @@ CHANGES = T.StructType([
     T.StructField("arrived_at", T.TimestampType()),
 ])
 
+# A change as it is applied: without its times.
+CHANGE_ROWS = T.StructType(CHANGES.fields[:4])
+
 RAW_ENTRIES = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("number", T.StringType()),

@@ -2,16 +2,20 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tagloom.jobs import inputs, merges, search as search_jobs
+from tagloom.plans import ordinal
 from tagloom.plans.broadcast import fits_broadcast, join_small, measured_size
 from tagloom.plans.components import component_rounds
 from tagloom.plans.ordinal import number_rows
 from tagloom.plans.skew import heavy_keys, salted_join
 
 
-def test_number_rows_with_a_hot_group(spark):
+@pytest.mark.parametrize("group_rows", [10, 100_000])
+def test_number_rows_with_a_hot_group(spark, monkeypatch, group_rows):
+    monkeypatch.setattr(ordinal, "MOST_GROUP_ROWS", group_rows)
     rng = random.Random(5)
     rows = [(0 if rng.random() < 0.6 else rng.randint(1, 9), rng.randint(0, 3), f"k{i:05d}")
             for i in range(3000)]
@@ -24,7 +28,9 @@ def test_number_rows_with_a_hot_group(spark):
     assert got == expected
 
 
-def test_number_rows_without_groups(spark):
+@pytest.mark.parametrize("group_rows", [10, 100_000])
+def test_number_rows_without_groups(spark, monkeypatch, group_rows):
+    monkeypatch.setattr(ordinal, "MOST_GROUP_ROWS", group_rows)
     df = spark.createDataFrame([(f"q{i}",) for i in range(50)], "item_id string")
     got = [r.rank for r in number_rows(df, [], ["item_id"]).orderBy("item_id").collect()]
     assert got == list(range(1, 51))

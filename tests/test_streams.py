@@ -1,5 +1,6 @@
 """Streams: folding changes across micro-batches, restarts and re-deliveries."""
 
+import glob
 import os
 import time
 
@@ -149,6 +150,31 @@ def test_changes_in_any_order_and_folder_tables(spark, odd_dir):
     assert as_dict(streams.changes_stream(spark, folder, state)) == want
 
 
+def test_a_late_change_reads_only_its_own_bucket_of_the_log(spark):
+    items = [f"q{i}" for i in range(30)]
+    log = [(i + 1, item, [f"t{i}"], False) for i, item in enumerate(items * 2)]
+    late = [(5, "q3", ["overtaken"], True)]  # seq 5 is missing in the first file
+    start, source = catalog_df(spark, START), _local(fresh_path(spark, "stream-src"))
+    root = fresh_path(spark, "stream-state")
+    first = [c for c in log if c[0] != 5]
+    _write_part(spark, source, first, 1)
+    catalog_stream.start_catalog_stream(_stream(spark, source), start, root).awaitTermination()
+
+    bucket = catalog_stream.item_bucket("item_id")
+    own = {r[0] for r in changes_df(spark, late).select(bucket).collect()}
+    unread = [path for path in glob.glob(f"{_local(root)}/changes/*/bucket=*/*.parquet")
+              if int(path.split("bucket=")[1].split("/")[0]) not in own]
+    assert len(unread) > 10
+    for path in unread:  # made unreadable for this test
+        with open(path, "w") as file:
+            file.write("not a table")
+        os.remove(os.path.join(os.path.dirname(path), f".{os.path.basename(path)}.crc"))
+    _write_part(spark, source, late + [log[3]], 2)  # with a copy of an applied change of the same item
+    catalog_stream.start_catalog_stream(_stream(spark, source), start, root).awaitTermination()
+    want = fold.fold_changes(start, changes_df(spark, sorted(first + late)))
+    assert as_dict(catalog_stream.current_catalog(spark, root, start)) == as_dict(want)
+
+
 def test_missing_table_is_an_error(spark, odd_dir):
     with pytest.raises(AnalysisException):
         streams.changes_stream(spark, f"{odd_dir}/none")
