@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.llm import (
-    compression, exact, licences, lines, mixing, neighbours, personal, pieces, simhash, urls)
+    alignment, byte_pairs, compression, exact, licences, lines, mixing, neighbours, personal, pieces,
+    simhash, urls, whitening)
 from tagloom.sources.tables import read_table
 
 
@@ -90,9 +91,14 @@ def neighbour_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out().alias("held_out"), "score", "predicted")
 
 
+def tokenizer_file(name: str) -> str:
+    """A file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def tokenizer_model() -> str:
-    """The model file in the folder that the environment variable TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    """The SentencePiece model."""
+    return tokenizer_file("piece_bpe_32k.model")
 
 
 def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,3 +106,27 @@ def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = pieces.check_documents(
         read_table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer_model())
     return checked.select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", "round_trip")
+
+
+def byte_pair_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Byte-level BPE ids of every document, and their bytes, as digests."""
+    return byte_pairs.token_digests(read_table(spark, data_dir, "documents").select("doc_id", "text"),
+                                    tokenizer_file("byte_bpe_multi_50k.tiktoken")).drop("text")
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies meet in every document."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = alignment.align_documents(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_model())
+    written = F.array_join(F.transform("aligned.groups", lambda g: F.concat_ws(
+        "|", F.array_join(g["a"].cast("array<string>"), ","), F.array_join(g["b"].cast("array<string>"), ","))), ";")
+    found = found.select("doc_id", "aligned.n_a", "aligned.n_b", F.size("aligned.groups").cast("long").alias("n_groups"),
+                         F.when(written == "", "").otherwise(F.sha2(written, 256)).alias("groups_sha256"),
+                         "aligned.links")
+    return alignment.count_links(found).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings along their four main components, each with variance 1."""
+    return whitening.whiten(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding", components=4)
