@@ -21,11 +21,14 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark.sql import DataFrame
@@ -36,13 +39,12 @@ from tagloom.llm.byte_pairs import WORDS
 from tagloom.llm.columns import unused_name
 from tagloom.plans.materialize import materialize
 
-IDS = T.ArrayType(T.IntegerType(), False)
-GROUPS = T.ArrayType(T.StructType([T.StructField("a", IDS), T.StructField("b", IDS)]))
+SLICE_BYTES = 1 << 20  # of texts that are aligned before their results leave the task
 LINKS = T.ArrayType(T.StructType([
     T.StructField("a", T.IntegerType()), T.StructField("b", T.IntegerType()), T.StructField("times", T.LongType())]))
 ALIGNED = T.StructType([
     T.StructField("n_a", T.LongType()), T.StructField("n_b", T.LongType()),
-    T.StructField("groups", GROUPS), T.StructField("links", LINKS)])
+    T.StructField("groups", T.StringType()), T.StructField("links", LINKS)])
 
 
 def plain_bytes() -> dict[str, int]:
@@ -74,6 +76,11 @@ class Tokenizers:
     def pieces(self) -> sentencepiece.SentencePieceProcessor:
         return sentencepiece.SentencePieceProcessor(model_proto=self.model)
 
+    @cached_property
+    def numbers(self) -> list[str]:
+        """The ids of both sides as text."""
+        return list(map(str, range(max(len(self.bytes_a), len(self.bytes_b)))))
+
     @cached_property
     def bytes_a(self) -> list[bytes]:
         values = {i: token for token, i in self.ranks.items()}
@@ -110,68 +117,84 @@ def shared_ends(one: list[int], other: list[int]) -> tuple[list[int], list[int]]
     """Where the values that two rising lists share stand in each of them."""
     if len(one) > len(other):
         return shared_ends(other, one)[::-1]
-    short, long, at = [], [], 0
+    short, long, at, size = [], [], 0, len(other)
     for i, end in enumerate(one):
         step = 0
-        while at + step < len(other) and other[at + step] < end:
+        while at + step < size and other[at + step] < end:
             step = 2 * step or 1
-        at = bisect_left(other, end, at + step // 2, min(at + step, len(other)))
-        if at == len(other):
+        if step > 2:  # the places before half the step are known to be smaller
+            at = bisect_left(other, end, at + step // 2 + 1, min(at + step, size))
+        else:
+            at += step
+        if at >= size:
             break
         if other[at] == end:
             short.append(i)
             long.append(at)
+            at += 1
     return short, long
 
 
-def align(text: str, tokenizers: Tokenizers) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The ids of both sides, and how many tokens of each come up to every shared end."""
-    nothing = np.array([], np.int32)
+def align(text: str, tokenizers: Tokenizers) -> tuple[int, int, str, np.ndarray]:
+    """The number of tokens on both sides, the groups, and the ids that end each of them, as
+    one number for a pair."""
+    nothing = 0, 0, "", np.array([], np.int64)
     if not text:
-        return nothing, nothing, nothing, nothing
+        return nothing
     a, b = tokenizers.encode_a(" " + text), tokenizers.encode_b(text)
     tokens_a, tokens_b = [tokenizers.bytes_a[i] for i in a], [tokenizers.bytes_b[i] for i in b]
     if not b"".join(tokens_a) == b"".join(tokens_b) == b" " + text.encode():
-        return nothing, nothing, nothing, nothing
-    ends = [np.cumsum(np.fromiter(map(len, t), np.int64, len(t))).tolist() for t in (tokens_a, tokens_b)]
-    cuts = shared_ends(*ends)
-    return np.array(a, np.int32), np.array(b, np.int32), np.array(cuts[0]) + 1, np.array(cuts[1]) + 1
+        return nothing
+    last_a, last_b = shared_ends(*(list(accumulate(map(len, tokens))) for tokens in (tokens_a, tokens_b)))
+    text_a, text_b = [tokenizers.numbers[i] for i in a], [tokenizers.numbers[i] for i in b]
+    groups, at, to = [], 0, 0
+    for i, j in zip(last_a, last_b, strict=True):
+        if at == i and to == j:  # by far the most common case
+            groups.append(f"{text_a[i]}|{text_b[j]}")
+        else:
+            groups.append(f"{','.join(text_a[at:i + 1])}|{','.join(text_b[to:j + 1])}")
+        at, to = i + 1, j + 1
+    linked = np.array(a, np.int64)[last_a] << 32 | np.array(b, np.int64)[last_b]
+    return len(a), len(b), ";".join(groups), linked
 
 
 def align_batch(texts: pa.Array, tokenizers: Tokenizers) -> pa.StructArray:
     """The values of ``ALIGNED`` for a batch of texts."""
-    found = [align(v.as_py() or "", tokenizers) for v in texts]
-    sides = []
-    for side in (0, 1):
-        ids = np.concatenate([f[side] for f in found])
-        begins = np.cumsum([0, *(len(f[side]) for f in found)])
-        ends = np.concatenate([f[2 + side] + begin for f, begin in zip(found, begins[:-1], strict=True)])
-        sides.append(pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(ids)))
-    groups = pa.StructArray.from_arrays(sides, ["a", "b"])
-    places = np.cumsum([0, *(len(f[2]) for f in found)]).astype(np.int32)
-
-    links = [np.unique(a[i - 1].astype(np.int64) << 32 | b[j - 1], return_counts=True) for a, b, i, j in found]
-    codes, times = (np.concatenate(x) for x in zip(*links, strict=True))
-    linked = pa.StructArray.from_arrays(
-        [pa.array((codes >> 32).astype(np.int32)), pa.array(codes.astype(np.int32)), pa.array(times)], ["a", "b", "times"])
-    link_places = np.cumsum([0, *(len(c) for c, _ in links)]).astype(np.int32)
-    return pa.StructArray.from_arrays(
-        [pa.array([len(f[side]) for f in found], pa.int64()) for side in (0, 1)]
-        + [pa.ListArray.from_arrays(pa.array(places), groups), pa.ListArray.from_arrays(pa.array(link_places), linked)],
-        ALIGNED.names)
+    n_a, n_b, groups, linked = zip(*(align(text.as_py() or "", tokenizers) for text in texts), strict=True)
+    different = [np.unique(codes, return_counts=True) for codes in linked]
+    codes, times = (np.concatenate(side) for side in zip(*different, strict=True))
+    links = pa.StructArray.from_arrays([pa.array((codes >> 32).astype(np.int32)), pa.array(codes.astype(np.int32)),
+                                        pa.array(times)], ["a", "b", "times"])
+    places = np.cumsum([0, *(len(codes) for codes, _ in different)]).astype(np.int32)
+    return pa.StructArray.from_arrays([pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.array(groups),
+                                       pa.ListArray.from_arrays(pa.array(places), links)], ALIGNED.names)
+
+
+def slices(batch: pa.RecordBatch, texts: pa.Array) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """``batch`` and its texts in parts of about ``SLICE_BYTES``; a longer text is a part of its own."""
+    part = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy()) // SLICE_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)] if len(texts) else []
+    for a, b in zip(cuts, cuts[1:], strict=False):
+        yield batch.slice(a, b - a), texts.slice(a, b - a)
 
 
 def align_documents(docs: DataFrame, byte_level: str, piece_model: str, into: str = "aligned") -> DataFrame:
-    """``docs`` with a struct column ``into``: the number of tokens on both sides (``n_a``, ``n_b``), the
-    ``groups`` of their ids, and the different ``links`` with the times that each occurs."""
+    """The other columns of ``docs`` and, in place of the texts, a struct column ``into``.
+
+    It holds the number of tokens on both sides (``n_a``, ``n_b``), the ``groups`` (``a1,a2|b1;a3|b2,b3``: ids of
+    either side, in order) and the different ``links`` with the times that each occurs.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(load_tokenizers(byte_level, piece_model))
+    others = [c for c in docs.columns if c != "text"]
 
-    @F.arrow_udf(ALIGNED)
-    def find(text: pa.Array) -> pa.Array:
-        return align_batch(text, shared.value)
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, texts in slices(batch, batch.column(0)):
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns[1:], align_batch(texts, shared.value)], [*others, into])
 
-    # Spark repeats a deterministic function wherever its column is used.
-    return docs.withColumn(into, find.asNondeterministic()("text"))
+    schema = T.StructType([*(docs.schema[c] for c in others), T.StructField(into, ALIGNED)])
+    return docs.select("text", *[F.col(f"`{c}`") for c in others]).mapInArrow(find, schema)
 
 
 def count_links(aligned: DataFrame, links: str = "links") -> DataFrame:

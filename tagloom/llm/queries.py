@@ -118,10 +118,10 @@ def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of two vocabularies meet in every document."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     found = alignment.align_documents(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_model())
-    written = F.array_join(F.transform("aligned.groups", lambda g: F.concat_ws(
-        "|", F.array_join(g["a"].cast("array<string>"), ","), F.array_join(g["b"].cast("array<string>"), ","))), ";")
-    found = found.select("doc_id", "aligned.n_a", "aligned.n_b", F.size("aligned.groups").cast("long").alias("n_groups"),
-                         F.when(written == "", "").otherwise(F.sha2(written, 256)).alias("groups_sha256"),
+    groups = F.col("aligned.groups")
+    n_groups = F.when(groups == "", 0).otherwise(F.regexp_count(groups, F.lit(";")) + 1).cast("long")
+    found = found.select("doc_id", "aligned.n_a", "aligned.n_b", n_groups.alias("n_groups"),
+                         F.when(groups == "", "").otherwise(F.sha2(groups, 256)).alias("groups_sha256"),
                          "aligned.links")
     return alignment.count_links(found).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -129,6 +129,6 @@ def test_alignment_keeps_other_columns_and_empty_tables(spark, documents):
     docs = documents([(None, "two words"), (None, "two words"), (1, None), (2, "word " * 200_000)])
     found = alignment.align_documents(docs, *files).select("*", "aligned.links").drop("aligned")
     counted = alignment.count_links(found)
-    assert counted.columns == [*docs.columns, "n_links", "n_best", "count_sum"]
+    assert counted.columns == [*(c for c in docs.columns if c != "text"), "n_links", "n_best", "count_sum"]
     assert sorted((r.doc_id or 0, r.n_links) for r in counted.collect())[:3] == [(0, 2), (0, 2), (1, 0)]
     assert alignment.count_links(found.limit(0)).collect() == []
