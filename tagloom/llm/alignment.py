@@ -20,11 +20,9 @@ as often as they occur.  Extra columns are kept, whatever their names.
 from __future__ import annotations
 
 import json
-from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -76,11 +74,6 @@ class Tokenizers:
     def pieces(self) -> sentencepiece.SentencePieceProcessor:
         return sentencepiece.SentencePieceProcessor(model_proto=self.model)
 
-    @cached_property
-    def numbers(self) -> list[str]:
-        """The ids of both sides as text."""
-        return list(map(str, range(max(len(self.bytes_a), len(self.bytes_b)))))
-
     @cached_property
     def bytes_a(self) -> list[bytes]:
         values = {i: token for token, i in self.ranks.items()}
@@ -92,7 +85,17 @@ class Tokenizers:
                 else self.pieces.id_to_piece(i).replace("▁", " ").encode()
                 for i in range(self.pieces.get_piece_size())]
 
-    # Processors and encodings are made again where they are used.
+    @cached_property
+    def sizes(self) -> tuple[np.ndarray, np.ndarray]:
+        """The number of bytes of every token, by id."""
+        return np.array(list(map(len, self.bytes_a))), np.array(list(map(len, self.bytes_b)))
+
+    @cached_property
+    def written(self) -> pa.Array:
+        """Every id as text, followed by each of the three marks."""
+        return pa.array([f"{i}{mark}" for i in range(max(map(len, self.sizes))) for mark in ",|;"])
+
+    # What was derived from the files is made again where it is used.
     def __getstate__(self) -> dict:
         return {"ranks": self.ranks, "model": self.model}
 
@@ -113,26 +116,43 @@ def load_tokenizers(byte_level: str, piece_model: str) -> Tokenizers:
         return Tokenizers(ranks, file.read())
 
 
-def shared_ends(one: list[int], other: list[int]) -> tuple[list[int], list[int]]:
-    """Where the values that two rising lists share stand in each of them."""
+def shared_ends(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the values that two rising arrays of positive numbers share stand in each of them."""
     if len(one) > len(other):
         return shared_ends(other, one)[::-1]
-    short, long, at, size = [], [], 0, len(other)
-    for i, end in enumerate(one):
-        step = 0
-        while at + step < size and other[at + step] < end:
-            step = 2 * step or 1
-        if step > 2:  # the places before half the step are known to be smaller
-            at = bisect_left(other, end, at + step // 2 + 1, min(at + step, size))
-        else:
-            at += step
-        if at >= size:
-            break
-        if other[at] == end:
-            short.append(i)
-            long.append(at)
-            at += 1
-    return short, long
+    # Limits at both ends; places in ``bounded`` are one higher than in ``other``.
+    bounded = np.concatenate(([0], other, [np.iinfo(np.int64).max]))
+    # All values of the shorter list are searched side by side, each from its own place in it.
+    low = np.arange(len(one))
+    high = low + 1
+    for edge, sign in ((low, -1), (high, 1)):
+        step, far = 1, np.arange(len(one))
+        while len(far := far[(bounded[edge[far]] >= one[far]) == (sign < 0)]):
+            edge[far] = np.clip(edge[far] + sign * step, 0, len(bounded) - 1)
+            step *= 2
+    far = np.flatnonzero(high - low > 1)
+    while len(far):
+        middle = (low[far] + high[far]) // 2
+        less = bounded[middle] < one[far]
+        low[far[less]], high[far[~less]] = middle[less], middle[~less]
+        far = far[high[far] - low[far] > 1]
+    short = np.flatnonzero(bounded[high] == one)
+    return short, high[short] - 1
+
+
+def write_groups(ids: list[np.ndarray], last: tuple[np.ndarray, np.ndarray], written: pa.Array) -> str:
+    """The groups as text; ``last`` has the place of each group's last token on both sides."""
+    members = [np.diff(at, prepend=-1) for at in last]
+    # A token stands behind all tokens of its side and of the other side's groups before it.
+    behind = [np.append(0, last[1][:-1] + 1), last[0] + 1]
+    codes = np.empty(sum(map(len, ids)), np.int32)
+    for side in (0, 1):
+        marked = ids[side] * 3
+        marked[last[side]] += side + 1
+        codes[np.arange(len(marked)) + np.repeat(behind[side], members[side])] = marked
+    found = written.take(pa.array(codes))  # its characters lie one after the other
+    size = np.frombuffer(found.buffers()[1], np.int32)[len(codes)]
+    return found.buffers()[2][:int(size) - 1].to_pybytes().decode()
 
 
 def align(text: str, tokenizers: Tokenizers) -> tuple[int, int, str, np.ndarray]:
@@ -141,21 +161,14 @@ def align(text: str, tokenizers: Tokenizers) -> tuple[int, int, str, np.ndarray]
     nothing = 0, 0, "", np.array([], np.int64)
     if not text:
         return nothing
-    a, b = tokenizers.encode_a(" " + text), tokenizers.encode_b(text)
-    tokens_a, tokens_b = [tokenizers.bytes_a[i] for i in a], [tokenizers.bytes_b[i] for i in b]
-    if not b"".join(tokens_a) == b"".join(tokens_b) == b" " + text.encode():
+    ids = [np.array(found, np.int32) for found in (tokenizers.encode_a(" " + text), tokenizers.encode_b(text))]
+    ends = [np.cumsum(sizes[found]) for sizes, found in zip(tokenizers.sizes, ids, strict=True)]
+    # Tokens stand for the text as it is, except that U+2581 (3 bytes) may have become a space.
+    if not ends[0][-1] == ends[1][-1] == len(text.encode()) + 1:
         return nothing
-    last_a, last_b = shared_ends(*(list(accumulate(map(len, tokens))) for tokens in (tokens_a, tokens_b)))
-    text_a, text_b = [tokenizers.numbers[i] for i in a], [tokenizers.numbers[i] for i in b]
-    groups, at, to = [], 0, 0
-    for i, j in zip(last_a, last_b, strict=True):
-        if at == i and to == j:  # by far the most common case
-            groups.append(f"{text_a[i]}|{text_b[j]}")
-        else:
-            groups.append(f"{','.join(text_a[at:i + 1])}|{','.join(text_b[to:j + 1])}")
-        at, to = i + 1, j + 1
-    linked = np.array(a, np.int64)[last_a] << 32 | np.array(b, np.int64)[last_b]
-    return len(a), len(b), ";".join(groups), linked
+    last = shared_ends(*ends)
+    linked = ids[0][last[0]].astype(np.int64) << 32 | ids[1][last[1]]
+    return len(ids[0]), len(ids[1]), write_groups(ids, last, tokenizers.written), linked
 
 
 def align_batch(texts: pa.Array, tokenizers: Tokenizers) -> pa.StructArray:

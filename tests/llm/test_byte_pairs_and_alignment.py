@@ -14,7 +14,7 @@ from tagloom.llm import alignment, byte_pairs, queries
 
 ODD_TEXTS = [
     None, "", " ", "\n\n \t", "a", "It's 2025, isn't it?", "été  naïve   Straße", "漢字かな交じり文", "👩‍👩‍👧 ok", "a\x00b",
-    "<|endoftext|> <s> </s>", "x▁y", "tabs\tand\r\nlines ", "a" * 40, "=-" * 333, "ab" * 5000 + "a",
+    "<|endoftext|> <s> </s>", "x▁y", "tabs\tand\r\nlines ", "f();\r\n  }\r\n\r\n x\r \r", "a" * 40, "=-" * 333, "ab" * 5000 + "a",
 ]
 
 
@@ -74,7 +74,7 @@ def test_shared_ends_equal_a_plain_intersection():
     rng = random.Random(5)
     for _ in range(500):
         one, other = (sorted(rng.sample(range(1, 200), rng.randint(0, 150))) for _ in range(2))
-        short, long = alignment.shared_ends(one, other)
+        short, long = alignment.shared_ends(np.array(one, int), np.array(other, int))
         assert [one[i] for i in short] == [other[j] for j in long] == sorted(set(one) & set(other))
 
 
@@ -115,7 +115,7 @@ def plain_alignment(texts: dict) -> dict:
 
 def test_alignment_job_equals_a_plain_computation(spark, tmp_path):
     rng = random.Random(6)
-    words = "the quick brown fox's straße naïve 12345 tokenization, ... ☃ été\n isn't".split(" ")
+    words = "the quick brown fox's straße naïve 12345 tokenization, ... ☃ été\n isn't {\r\r\n \t } //\r".split(" ")
     texts = dict(enumerate([*ODD_TEXTS[:-1], *(" ".join(rng.choices(words, k=rng.randint(1, 60))) for _ in range(80))]))
     texts[500] = texts[501] = texts[20]
     rows = [(i, text) for i, text in texts.items()]
