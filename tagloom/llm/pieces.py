@@ -47,6 +47,7 @@ MAX_PAIRS = 2_000_000
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 # Characters of distinct words that are indexed together.
 INDEX_CHARS = 400_000
+WAITING_WORDS = 2_000_000
 
 
 CHECKED = T.StructType([
@@ -241,29 +242,39 @@ def relax(starts: np.ndarray, pieces: np.ndarray, place: np.ndarray, size: int,
 
 
 def encode_texts(texts: Iterable[str], vocabulary: Vocabulary) -> Iterator[np.ndarray]:
-    """The ids of every text; new words are indexed once about ``INDEX_CHARS`` have gathered."""
-    waiting: list[list[str]] = []
-    new: dict[str, bytes] = {}
-    known, size = vocabulary.known, 0
+    """The ids of every text.
+
+    New words are indexed together: once about ``INDEX_CHARS`` of them have gathered, or texts of
+    ``WAITING_WORDS`` wait for them.  A waiting text holds the ids of its known words and refers
+    to the new ones, so that it takes little memory.
+    """
+    waiting: list[list[bytes | str]] = []
+    new: dict[str, str] = {}
+    known, size, words = vocabulary.known, 0, 0
 
     def finish() -> Iterator[np.ndarray]:
-        nonlocal new, waiting, size
-        if new:
-            new = dict(zip(new, encode_words(list(new), vocabulary), strict=True))
-        for words in waiting:
-            yield np.frombuffer(b"".join([known.get(w) or new[w] for w in words]), np.int32)
+        nonlocal new, waiting, size, words
+        found = dict(zip(new, encode_words(list(new), vocabulary), strict=True)) if new else {}
+        for parts in waiting:
+            yield np.frombuffer(b"".join([p if isinstance(p, bytes) else found[p] for p in parts]), np.int32)
         if len(known) < MAX_KNOWN:
-            known.update(new)
-        waiting, new, size = [], {}, 0
+            known.update(found)
+        waiting, new, size, words = [], {}, 0, 0
 
     for text in texts:
-        words = WORD.findall(SPACE + text.replace(" ", SPACE)) if text else []
-        waiting.append(words)
-        for word in words:
-            if word not in known and word not in new:
-                new[word] = b""
-                size += len(word) + 1
-        if size >= INDEX_CHARS:
+        parts: list[bytes | str] = []
+        for match in WORD.finditer(SPACE + text.replace(" ", SPACE)) if text else ():
+            word = match[0]
+            ids = known.get(word)
+            if ids is None:
+                if word not in new:
+                    new[word] = word
+                    size += len(word) + 1
+                ids = new[word]
+            parts.append(ids)
+        waiting.append(parts)
+        words += len(parts)
+        if not new or size >= INDEX_CHARS or words >= WAITING_WORDS:
             yield from finish()
     yield from finish()
 

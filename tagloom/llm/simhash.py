@@ -30,11 +30,12 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tagloom.llm.columns import unused_name
+from tagloom.llm.columns import row_key, unused_name
+from tagloom.plans.broadcast import join_small
 from tagloom.plans.components import components
 from tagloom.plans.materialize import materialize
 
@@ -154,29 +155,43 @@ def shards(distinct: DataFrame) -> DataFrame:
     return distinct.select(F.explode(F.array(*keys)).alias("shard"), "value")
 
 
-def near_groups(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``fingerprint`` (a long) and ``component_id`` of every document."""
-    marked = materialize(docs.select("doc_id", fingerprints("text").alias("value")), "fingerprints")
-    distinct = materialize(marked.groupBy("value").agg(F.min("doc_id").alias("first")),
+def linked_members(docs: DataFrame, member: Column) -> DataFrame:
+    """``member``, ``fingerprint`` and ``component``, the smallest member reachable, of every row."""
+    marked = materialize(docs.select(member.alias("member"), fingerprints("text").alias("value")), "fingerprints")
+    distinct = materialize(marked.groupBy("value").agg(F.min("member").alias("first")),
                            "distinct-fingerprints")
     links = (shards(distinct).repartition("shard").sortWithinPartitions("shard")
              .mapInArrow(search_shards, GROUPED))
     labels = components(links)  # by fingerprint
     grouped = distinct.join(labels.withColumnRenamed("member", "value"), "value", "left").select(
         "value", "first", F.coalesce("label", "value").alias("label"))
-    smallest = grouped.groupBy("label").agg(F.min("first").alias("component_id"))
-    named = materialize(grouped.join(smallest, "label").select("value", "component_id"),
+    smallest = grouped.groupBy("label").agg(F.min("first").alias("component"))
+    named = materialize(grouped.join(smallest, "label").select("value", "component"),
                         "fingerprint-components")
-    return marked.join(named, "value").select(
-        "doc_id", F.col("value").alias("fingerprint"), "component_id")
+    return marked.join(named, "value").select("member", F.col("value").alias("fingerprint"), "component")
+
+
+def near_groups(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``fingerprint`` (a long) and ``component_id`` of every document."""
+    return linked_members(docs, F.col("doc_id")).toDF("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """One document of each component, the one with the smallest id, with all its columns.
 
-    Rows without an id cannot be told apart from their component's other rows; they stay.
+    Of different texts with that id one stays, and so does one of rows that repeat id and text.
+    Only the keys of dropped documents are joined to the texts, which are not shuffled while the
+    keys are few enough to broadcast.
     """
-    gone = unused_name(docs, "gone")
-    dropped = (near_groups(docs).where(F.col("doc_id") != F.col("component_id"))
-               .select(F.col("doc_id").alias(gone)).distinct())
-    return docs.join(dropped, F.col("doc_id") == F.col(gone), "left_anti")
+    doc = unused_name(docs, "doc")
+    key = row_key(F.col("doc_id"), F.col("text"))
+    members = materialize(linked_members(docs, key), "near-copies")
+    first = F.col("member") == F.col("component")
+    gone = materialize(members.where(~first).select(F.col("member").alias(doc)).distinct(), "dropped-documents")
+    repeated = materialize(members.where(first).groupBy(F.col("member").alias(doc)).count()
+                           .where("count > 1").select(doc), "repeated-documents")
+    kept = join_small(docs.withColumn(doc, key), gone, doc, "left_anti")
+    if not repeated.isEmpty():
+        again = join_small(kept, repeated, doc, "left_semi").dropDuplicates([doc])
+        kept = join_small(kept, repeated, doc, "left_anti").unionByName(again)
+    return kept.drop(doc)

@@ -94,3 +94,14 @@ def test_components_match_brute_force(documents):
     kept = simhash.drop_near_copies(documents(rows))
     assert {r.doc_id for r in kept.collect()} == set(smallest.values())
     assert simhash.near_groups(documents([])).count() == 0
+
+
+def test_one_row_of_repeated_documents_stays(documents):
+    rng = random.Random(9)
+    one, other, near = (" ".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=400)) for _ in range(3))
+    rows = [(1, one)] * 3 + [(1, other)] + [(2, near), (3, near), (3, near)] + [(None, "no id at all")] * 2
+    kept = simhash.drop_near_copies(documents(rows))
+    assert kept.columns == documents([]).columns
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter(
+        [(1, one), (1, other), (2, near), (None, "no id at all")])
+    assert simhash.drop_near_copies(documents([])).count() == 0

@@ -34,3 +34,13 @@ def test_clean_text_stays_when_there_is_hardly_any_poor_text(spark, tmp_path):
     assert {r.doc_id for r in kept.collect()} >= set(range(6, 3000))
     rates = queries.mixing_weights(spark, str(tmp_path)).where("doc_id >= 6")
     assert rates.where("rate >= 1").count() == 2994
+
+
+def test_all_stages_in_a_row(spark, odd_dir, tmp_path):
+    """Whole tables with odd rows, and an empty table."""
+    ids = {r.doc_id for r in spark.read.parquet(f"{odd_dir}/documents.parquet").select("doc_id").collect()}
+    out = corpus_pipeline.run(spark, odd_dir).collect()
+    assert out and len({r.doc_id for r in out}) == len(out) and {r.doc_id for r in out} <= ids
+    for name in ("documents", "labels"):
+        spark.read.parquet(f"{odd_dir}/{name}.parquet").limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
