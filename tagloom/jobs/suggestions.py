@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tagloom.jobs.folds import HISTORY_CTES
 from tagloom.jobs.inputs import CATALOG_CTE, catalog, change_rows
 from tagloom.jobs.search import QUERY_TERMS_CTE
-from tagloom.operators import alerts, suggest
+from tagloom.operators import alerts, similar, suggest
 from tagloom.sources.tables import read_table
 
 
@@ -62,3 +62,20 @@ SAVED_SEARCH_ALERTS_SQL = (
     "SELECT query_id, seq, item_id, CASE WHEN min(moment) = 'after' THEN 'entered' ELSE 'left' END AS alert "
     "FROM matches GROUP BY 1, 2, 3 HAVING count(*) = 1"
 )
+
+
+def near_same_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items probably entered twice: tags at least two thirds the same, with the closest twin."""
+    return similar.near_same_items(catalog(spark, data_dir))
+
+
+# Every pair of items that share a tag, compared one by one.
+NEAR_SAME_ITEMS_SQL = (
+    f"WITH {CATALOG_CTE}, s AS (SELECT item_id, list_distinct(tags) AS tags FROM cat), "
+    "u AS (SELECT item_id, len(tags) AS n, unnest(tags) AS tag FROM s), "
+    "p AS (SELECT a.item_id, b.item_id AS twin_id, count(*) / (a.n + b.n - count(*)) AS similarity "
+    "FROM u a JOIN u b ON a.tag = b.tag AND a.item_id <> b.item_id "
+    "GROUP BY a.item_id, b.item_id, a.n, b.n HAVING 5 * count(*) >= 2 * (a.n + b.n)) "
+    "SELECT item_id, twin_id, similarity, count(*) OVER (PARTITION BY item_id) AS alike_items FROM p "
+    "QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY similarity DESC, twin_id) = 1"
+)
