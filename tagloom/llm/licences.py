@@ -5,7 +5,8 @@ that a known licence contains gets that sentence's identifier; all others are
 passed over.  Where a licence names its holder, any words fit.  A licence is
 recognised when the identifiers of its rule occur in their order.  Licences share
 sentences, and their order and company tell them apart: a rule that is part of a
-longer one counts only where the longer one does not match.
+longer one counts only where the longer one does not match.  Who or what "is licensed" does
+not matter, and ``SPDX-License-Identifier`` marks count as sentences too.
 
 Everything is one projection of built-in functions over a table of sentences that
 is fixed in size.  Texts that contain none of the words that every known sentence
@@ -71,6 +72,14 @@ SENTENCES = {
     "cc0-waiver": "To the extent possible under law, <holder> has waived all copyright and related or "
                   "neighboring rights to <work>.",
     "lgpl3-title": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "apache-title": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "gpl3-title": "GNU General Public License Version 3, 29 June 2007",
+    "gpl2-title": "GNU General Public License Version 2, June 1991",
+    "mpl-title": "Mozilla Public License Version 2.0",
+    "boost-title": "Boost Software License - Version 1.0 - August 17th, 2003",
+    "boost-notice": "Distributed under the Boost Software License, Version 1.0.",
+    "bsd2-notice": "Licensed under the BSD 2-Clause License.",
+    "bsd3-notice": "Licensed under the BSD 3-Clause License.",
     "mpl-grant": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "cc-by": "Licensed under CC BY 4.0.",
     "cc-by-sa": "Licensed under CC BY-SA 4.0.",
@@ -101,6 +110,14 @@ RULES = (
     ("CC0-1.0", ("cc0-notice",)),
     ("CC0-1.0", ("cc0-waiver",)),
     ("LGPL-3.0", ("lgpl3-title",)),
+    ("Apache-2.0", ("apache-title",)),
+    ("GPL-3.0", ("gpl3-title",)),
+    ("GPL-2.0", ("gpl2-title",)),
+    ("MPL-2.0", ("mpl-title",)),
+    ("BSL-1.0", ("boost-title",)),
+    ("BSL-1.0", ("boost-notice",)),
+    ("BSD-2-Clause", ("bsd2-notice",)),
+    ("BSD-3-Clause", ("bsd3-notice",)),
 )
 
 
@@ -141,6 +158,9 @@ def _versions() -> Iterator[tuple[str, str, str]]:
 MORE = [row for row in _versions() if row[2] not in SENTENCES.values()]
 SENTENCES |= {name: sentence for _, name, sentence in MORE}
 RULES += tuple((licence, (name,)) for licence, name, _ in MORE)
+# Marks in source files name licences by these identifiers.
+RULES += tuple((licence, (f"spdx-{licence.lower().replace('.', '-')}",)) for licence in dict(RULES))
+MARKED = {licence: wanted[0] for licence, wanted in RULES if wanted[0].startswith("spdx-")}
 # Every known sentence contains one of these, in any case.
 HINTS = ("licen", "permi", "redistribut", "copyright", "free software", "public domain", "cc0",
          "advertising materials")
@@ -162,9 +182,11 @@ def _pieces(sentence: str) -> list[str]:
     return [p for p in (normalised(x) for x in re.split(r"(?<=[.;:!?])\s+", sentence)) if p]
 
 
-KNOWN = {"~".join(_pieces(text)): name for name, text in SENTENCES.items() if "<" not in text}
+# What is licensed, and the words that lead from there to the licence.
+SUBJECT = r"^(?:(?:.* )?(?:is|are) )?(?:licensed|released|distributed) under (?:the terms of )?"
+KNOWN = {re.sub(SUBJECT, "licensed under ", "~".join(_pieces(text))): name for name, text in SENTENCES.items() if "<" not in text}
 # Names may hold stops ("Example Inc."), which split the sentence.
-PATTERNS = {r"\b[a-z0-9 ~]{0,200}?\b".join(map(normalised, re.split("<[a-z]+>", text.rstrip(".")))): name
+PATTERNS = {r"\b[a-z0-9 ~]*?\b".join(map(normalised, re.split("<[a-z]+>", text.rstrip(".")))): name
             for name, text in SENTENCES.items() if "<" in text}
 
 
@@ -172,19 +194,25 @@ def sentence_ids(text: Column) -> Column:
     """The identifiers of the known sentences of a text, in their order, each as ``,id,``."""
     lower = F.lower(F.coalesce(text, F.lit("")))
     hinted = lower.rlike("|".join(HINTS))
-    sentences = F.transform(F.split(text, BREAKS, -1), lambda s: F.trim(
-        F.regexp_replace(F.lower(s), "[^a-z0-9]+", " ")))
+    sentences = F.transform(F.split(text, BREAKS, -1), lambda s: F.regexp_replace(F.trim(
+        F.regexp_replace(F.lower(s), "[^a-z0-9]+", " ")), SUBJECT, "licensed under "))
     joined = F.concat(F.lit("~"), F.array_join(F.filter(sentences, lambda s: s != ""), "~~"), F.lit("~"))
     for known, name in sorted(KNOWN.items(), key=lambda pair: -len(pair[0])):
         joined = F.replace(joined, F.lit("~" + known.replace("~", "~~") + "~"), F.lit(f"<{name}>"))
     for pattern, name in PATTERNS.items():
         joined = F.regexp_replace(joined, f"~{pattern}~", f"<{name}>")
     ids = F.regexp_extract_all(joined, F.lit("<([a-z0-9-]+)>"), F.lit(1))
+    marks = F.array_join(F.regexp_extract_all(text, F.lit(r"SPDX-License-Identifier:([^\n]*)"), F.lit(1)), " ")
+    named = F.create_map(*[F.lit(x) for pair in MARKED.items() for x in pair])
+    marked = F.array_compact(F.transform(F.split(marks, "[^A-Za-z0-9.+-]+"), lambda name: named[name]))
+    ids = F.when(lower.contains("spdx-license-identifier"), F.concat(ids, marked)).otherwise(ids)
     return F.when(hinted, ids).otherwise(F.array().cast("array<string>"))
 
 
-def _in_order(ids: Column, wanted: tuple[str, ...]) -> Column:
-    return ids.rlike("".join(f",{name},.*?" for name in wanted))
+def _occurrence(wanted: tuple[str, ...]) -> str:
+    """A pattern of the identifiers in their order; others may stand between, but not the first again."""
+    between = f"((?:(?!,{wanted[0]},).)*?)"
+    return between.join(f",{name}," for name in wanted)
 
 
 def _is_part(short: tuple[str, ...], long: tuple[str, ...]) -> bool:
@@ -198,13 +226,14 @@ def licence_report(docs: DataFrame) -> DataFrame:
     found = docs.select("doc_id", sentence_ids(F.col("text")).alias("sentences"))
     listed = F.concat(F.lit(","), F.array_join("sentences", ",,"), F.lit(","))
     named = found.select("doc_id", "sentences", listed.alias("listed"))
-    matches = []
-    for licence, wanted in RULES:
-        fits = _in_order(F.col("listed"), wanted)
-        for _, longer in RULES:
-            if _is_part(wanted, longer):
-                fits = fits & ~_in_order(F.col("listed"), longer)
-        matches.append(F.when(fits, licence))
+    matches, left = {}, F.col("listed")
+    for licence, wanted in sorted(RULES, key=lambda rule: -len(rule[1])):
+        pattern = _occurrence(wanted)
+        matches[wanted] = F.when(left.rlike(pattern), licence)
+        if any(_is_part(shorter, wanted) for _, shorter in RULES):
+            # What belongs to the longer rule no longer counts for the shorter ones.
+            left = F.regexp_replace(left, pattern, "".join(f"${i}" for i in range(1, len(wanted))))
+    matches = [matches[wanted] for _, wanted in RULES]
     licences = F.when(F.size("sentences") > 0, F.array_distinct(F.array_compact(F.array(*matches)))) \
         .otherwise(F.array().cast("array<string>"))
     return named.select("doc_id", licences.alias("licences"), "sentences")
