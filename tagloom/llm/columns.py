@@ -26,6 +26,14 @@ def row_key(doc_id: Column, text: Column) -> Column:
     return F.struct(doc_id.alias("id"), F.xxhash64(text).alias("text"))
 
 
+def release_memory() -> None:
+    """Give memory that Arrow has finished with back to the system.
+
+    Python workers live on between stages, and what each of them keeps adds up.
+    """
+    pa.default_memory_pool().release_unused()
+
+
 def struct_array(rows: list[tuple], schema: T.StructType) -> pa.Array:
     """``rows`` as the Arrow array that a struct-valued UDF returns."""
     columns = zip(*rows, strict=True) if rows else [[] for _ in schema.fields]

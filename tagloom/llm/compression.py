@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tagloom.llm.columns import struct_array, unused_name
+from tagloom.llm.columns import release_memory, struct_array, unused_name
 
 SYMBOLS = b"#*$%&|<>"
 SPACES = b" \t\n\x0b\x0c\r"
@@ -119,6 +119,7 @@ def measure_text(data: bytes, packer: zstandard.ZstdCompressor) -> tuple:
 
 @F.arrow_udf(MEASURES)
 def measures(text: pa.Array) -> pa.Array:
+    release_memory()
     packer = zstandard.ZstdCompressor(level=LEVEL)
     rows = [measure_text(v.as_py() or b"", packer) for v in text.cast(pa.binary())]
     return struct_array(rows, MEASURES)

@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tagloom.llm.columns import row_key, unused_name
+from tagloom.llm.columns import release_memory, row_key, unused_name
 from tagloom.plans.broadcast import join_small
 from tagloom.plans.materialize import materialize
 
@@ -154,6 +154,7 @@ def suspect_lines(docs: DataFrame, filter_bits: int, min_key: int) -> Column:
 
     @F.arrow_udf(SUSPECTS)
     def find(text: pa.Array) -> pa.Array:
+        release_memory()
         bits = shared.value
         out = []
         for value in text.cast(pa.binary()):
@@ -177,6 +178,7 @@ def suspect_lines(docs: DataFrame, filter_bits: int, min_key: int) -> Column:
 
 @F.arrow_udf(CLEANED)
 def without_lines(text: pa.Array, dropped: pa.Array) -> pa.Array:
+    release_memory()
     texts, n_lines, n_dropped = [], [], []
     for value, numbers in zip(text.cast(pa.binary()), dropped, strict=True):
         lines = (value.as_py() or b"").split(b"\n")

@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import sentencepiece_model_pb2
 
-from tagloom.llm.columns import unused_name
+from tagloom.llm.columns import release_memory, unused_name
 
 SPACE = "▁"
 NORMAL, BYTE = 1, 6  # kinds of pieces in the model file
@@ -281,6 +281,7 @@ def encode_texts(texts: Iterable[str], vocabulary: Vocabulary) -> Iterator[np.nd
 
 def encode_batch(text: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     """The ids of every text, as one Arrow array."""
+    release_memory()
     found = list(encode_texts((v.as_py() or "" for v in text), vocabulary))
     offsets = np.concatenate(([0], np.cumsum([len(x) for x in found]))).astype(np.int32)
     flat = np.concatenate(found) if found else np.array([], np.int32)

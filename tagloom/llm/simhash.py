@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tagloom.llm.columns import row_key, unused_name
+from tagloom.llm.columns import release_memory, row_key, unused_name
 from tagloom.plans.broadcast import join_small
 from tagloom.plans.components import components
 from tagloom.plans.materialize import materialize
@@ -69,6 +69,7 @@ def fingerprint(text: bytes, size: int = SHINGLE) -> int:
 
 @F.arrow_udf(T.LongType())
 def fingerprints(text: pa.Array) -> pa.Array:
+    release_memory()
     found = np.fromiter((fingerprint(v.as_py() or b"") for v in text.cast(pa.binary())),
                         np.uint64, len(text))
     return pa.array(found.view(np.int64))
