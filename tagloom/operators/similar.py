@@ -6,9 +6,10 @@ however many items have it.
 
 Different sets meet by prefix filtering.  Sets of s and t tags are alike only with
 o = ceil(2 (s + t) / 5) common tags, so if both list their tags from the rarest on, the
-first s - o + 1 tags of one and the first t - o + 1 of the other have one in common.  Only
-sets that share such a tag are compared.  As the prefixes are as short as each pair of
-sizes allows, common tags hardly ever bring two sets together, and no pair is missed.
+first s - o + k tags of one and the first t - o + k of the other have k in common, for any
+k up to o.  Only sets that share such k tags are compared.  A single tag is shared by far
+too many of the small sets that most items have, so k is up to 3; it is less only where
+long prefixes would give too many groups of k tags.  No pair is missed.
 """
 
 from __future__ import annotations
@@ -29,8 +30,15 @@ def rarest_first(sets: DataFrame) -> DataFrame:
     return join_small(tags, counts, "tag").groupBy("rep").agg(ordered.alias("tags"))
 
 
-def _prefixes(sets: DataFrame, smaller: bool) -> DataFrame:
-    """``rep`` with each tag of its prefix for every size that the other set may have.
+def _groups(tags: Column, k: int, *seed: Column) -> Column:
+    """A hash of ``seed`` and the tags for every ``k`` of ``tags``, each in the given order."""
+    if k == 1:
+        return F.transform(tags, lambda x: F.xxhash64(*seed, x))
+    return F.flatten(F.transform(tags, lambda x, i: _groups(F.slice(tags, i + 2, F.size(tags)), k - 1, *seed, x)))
+
+
+def _signatures(sets: DataFrame, smaller: bool) -> DataFrame:
+    """``rep`` with a ``sign`` for every group of tags that its set may share with an alike one.
 
     ``s`` is the size of the smaller set and ``t`` that of the larger one.
     """
@@ -38,19 +46,32 @@ def _prefixes(sets: DataFrame, smaller: bool) -> DataFrame:
     others = F.sequence(size, F.floor(size * 3 / 2).cast("int")) if smaller else F.sequence(
         F.ceil(size * 2 / 3).cast("int"), size)
     s, t = ("own", "other") if smaller else ("other", "own")
-    common = F.ceil((F.col("own") + F.col("other")) * 2 / 5).cast("int")
-    return (sets.select("rep", "tags", size.alias("own"), F.explode(others).alias("other"))
-            .select("rep", F.col(s).alias("s"), F.col(t).alias("t"),
-                    F.explode(F.slice("tags", 1, F.col("own") - common + 1)["tag"]).alias("tag")))
+    pairs = (sets.select("rep", "tags", size.alias("own"), F.explode(others).alias("other"))
+             .withColumn("common", F.ceil((F.col("own") + F.col("other")) * 2 / 5).cast("int"))
+             .where(F.col("common") < F.col(t)))  # else only equal sets are alike
+    spare = F.col(t) - F.col("common")
+
+    def signs(k: int) -> Column:
+        return _groups(F.slice("tags", 1, F.col("own") - F.col("common") + k)["tag"], k, F.col(s), F.col(t))
+
+    found = (F.when((F.col("common") >= 3) & (spare <= 4), signs(3))
+             .when((F.col("common") >= 2) & (spare <= 10), signs(2)).otherwise(signs(1)))
+    return pairs.select("rep", F.col(s).alias("s"), F.col(t).alias("t"), F.explode(found).alias("sign"))
+
+
+def sets_to_compare(ordered: DataFrame) -> DataFrame:
+    """Every pair (``rep``, ``other``) of different sets that may be alike, once; ``ordered`` lists
+    the tags of each set from the rarest on."""
+    larger = _signatures(ordered, smaller=False).select(
+        F.col("rep").alias("other"), F.col("s").alias("s2"), F.col("t").alias("t2"), "sign")
+    return (_signatures(ordered, smaller=True).join(larger, "sign").where("s = s2 AND t = t2")
+            .where((F.col("s") < F.col("t")) | (F.col("rep") < F.col("other"))).select("rep", "other").distinct())
 
 
 def alike_sets(sets: DataFrame) -> DataFrame:
     """(``rep``, ``other``, ``similarity``) for both directions of every pair of different sets
     (``rep``, ``set``) that are alike."""
-    ordered = materialize(rarest_first(sets), "sets-by-rarity")
-    larger = _prefixes(ordered, smaller=False).withColumnRenamed("rep", "other")
-    met = (_prefixes(ordered, smaller=True).join(larger, ["s", "t", "tag"])
-           .where((F.col("s") < F.col("t")) | (F.col("rep") < F.col("other"))).select("rep", "other").distinct())
+    met = sets_to_compare(materialize(rarest_first(sets), "sets-by-rarity"))
     compared = (met.join(sets.select("rep", F.col("set").alias("a")), "rep")
                 .join(sets.select(F.col("rep").alias("other"), F.col("set").alias("b")), "other"))
     common = F.size(F.array_intersect("a", "b"))

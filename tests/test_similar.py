@@ -1,5 +1,6 @@
 """Items entered twice, against a comparison of all pairs."""
 
+import itertools
 import random
 from fractions import Fraction
 
@@ -41,3 +42,12 @@ def test_equals_a_comparison_of_all_pairs(spark, heavy_rows):
 def test_nothing_to_compare(spark):
     assert similar.near_same_items(catalog_df(spark, [("q1", []), ("q2", []), ("q3", ["a"])])).collect() == []
     assert similar.near_same_items(catalog_df(spark, [("q1", ["a"])]).limit(0)).collect() == []
+
+
+def test_small_sets_with_one_common_tag_are_not_compared(spark):
+    tags = [f"t{i:02d}" for i in range(15)]
+    rows = [("-".join(s), list(s)) for n in (1, 2, 3) for s in itertools.combinations(tags, n)]
+    sets = spark.createDataFrame(rows, "rep string, set array<string>")
+    met = similar.sets_to_compare(similar.rarest_first(sets))
+    # Only a set of three and each of the three pairs in it are alike.
+    assert met.count() == 3 * sum(len(tags) == 3 for _, tags in rows)
