@@ -9,8 +9,9 @@ from pyspark.errors import AnalysisException
 
 from tagloom.jobs import folds, streams
 from tagloom.operators import fold, search
-from tagloom.schema import CHANGES, SEARCH_HITS, TAG_QUERIES
+from tagloom.schema import CHANGES, SEARCH_HITS, TABLES, TAG_QUERIES
 from tagloom.session import fresh_path
+from tagloom.sources.snapshots import list_children
 from tagloom.streaming import catalog_stream, search_stream
 from tests.conftest import as_dict, catalog_df, changes_df
 from tests.test_fold import FOLDED, LOG, START
@@ -178,3 +179,18 @@ def test_a_late_change_reads_only_its_own_bucket_of_the_log(spark):
 def test_missing_table_is_an_error(spark, odd_dir):
     with pytest.raises(AnalysisException):
         streams.changes_stream(spark, f"{odd_dir}/none")
+
+
+@pytest.mark.parametrize("name, job", [
+    ("tag_changes", streams.changes_stream),
+])
+def test_many_files_are_read_in_few_batches(spark, name, job):
+    folder, state = (fresh_path(spark, x).removeprefix("file:") for x in ("tables", "state"))
+    catalog_df(spark, [("q1", ["a"])]).write.parquet(f"{folder}/tag_catalog.parquet")
+    schema = TABLES[name]
+    values = {"item_id": "q1", "number": "1", "overwrite": False, "entered_at": None, "arrived_at": None}
+    rows = [tuple((values | {"seq": i, "tags": [f"t{i}"], "tag_text": f"t{i}"})[f.name] for f in schema) for i in range(9)]
+    spark.createDataFrame(rows, schema).repartitionByRange(9, "seq").write.parquet(f"{folder}/{name}.parquet")
+    assert sum(x.endswith(".parquet") for x in os.listdir(f"{folder}/{name}.parquet")) > 4
+    assert as_dict(job(spark, folder, state)) == {"q1": ["a", *(f"t{i}" for i in range(9))]}
+    assert len(list_children(spark, f"{state}/snapshots")) <= 4
