@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tagloom.jobs.folds import HISTORY_CTES
-from tagloom.jobs.inputs import CATALOG_CTE, catalog, change_rows
+from tagloom.jobs.inputs import CATALOG_CTE, catalog, fold_rows
 from tagloom.jobs.search import QUERY_TERMS_CTE
 from tagloom.operators import alerts, similar, suggest
 from tagloom.sources.tables import read_table
@@ -50,7 +50,7 @@ SEARCH_TERM_SUGGESTIONS_SQL = (
 
 def saved_search_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which change brought an item into a saved search's results, or took it out."""
-    return alerts.saved_search_alerts(catalog(spark, data_dir), change_rows(spark, data_dir),
+    return alerts.saved_search_alerts(catalog(spark, data_dir), fold_rows(spark, data_dir),
                                       read_table(spark, data_dir, "tag_queries"))
 
 

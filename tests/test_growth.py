@@ -4,8 +4,8 @@ import re
 
 import pytest
 
-from tagloom.operators import ranked
-from tests.conftest import catalog_df
+from tagloom.operators import alerts, ranked
+from tests.conftest import catalog_df, changes_df
 
 ITEMS = [(f"q{i}", ["a b", f"t{i % 7}"]) for i in range(50)]
 SEARCHES = {
@@ -33,3 +33,25 @@ def test_hits_are_ranked_where_their_items_are(spark, name):
     assert set(_shuffled_by(found)) == {"part"}
     got = [(r.rank, r.item_id) for r in found.where("query_id = 0").orderBy("rank").collect()]
     assert got == list(enumerate(sorted(key for key, _ in ITEMS)[:len(got)], 1)) and len(got) >= 10
+
+
+LOG = [(1, "q1", ["x"], False), (2, "q1", ["y"], False), (2, "q1", ["y"], False), (3, "q1", ["z"], True),
+       (4, "q1", ["x"], False), (5, "q9", ["y"], False), (5, "q9", ["y"], False)]
+
+
+@pytest.fixture(params=[None, 2])
+def busy_rows(spark, request):
+    """With 2, items with more events than that are too busy for one task."""
+    if request.param:
+        spark.conf.set("spark.tagloom.groupRows", request.param)
+    yield
+    spark.conf.unset("spark.tagloom.groupRows")
+
+
+def test_alerts_come_once_and_matches_stay_with_their_segment(spark, busy_rows):
+    queries = spark.createDataFrame([(1, ["x"]), (2, ["y", "a"]), (3, ["z"])], "query_id bigint, terms array<string>")
+    found = alerts.saved_search_alerts(catalog_df(spark, [("q1", ["a"])]), changes_df(spark, LOG), queries)
+    assert "query_id" not in _shuffled_by(found)
+    assert sorted(tuple(r) for r in found.collect()) == [
+        (1, 1, "q1", "entered"), (1, 3, "q1", "left"), (1, 4, "q1", "entered"),
+        (2, 3, "q1", "left"), (2, 5, "q9", "entered"), (3, 3, "q1", "entered")]
