@@ -183,6 +183,7 @@ def test_missing_table_is_an_error(spark, odd_dir):
 
 @pytest.mark.parametrize("name, job", [
     ("tag_changes", streams.changes_stream),
+    ("raw_entries", streams.raw_entries_stream),
 ])
 def test_many_files_are_read_in_few_batches(spark, name, job):
     folder, state = (fresh_path(spark, x).removeprefix("file:") for x in ("tables", "state"))
