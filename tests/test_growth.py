@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tagloom.operators import alerts, ranked
+from tagloom.operators import alerts, history, ranked
 from tests.conftest import catalog_df, changes_df
 
 ITEMS = [(f"q{i}", ["a b", f"t{i % 7}"]) for i in range(50)]
@@ -56,3 +56,10 @@ def test_alerts_come_once_and_matches_stay_with_their_segment(spark, busy_rows):
     assert sorted(tuple(r) for r in found.collect()) == [
         (1, 1, "q1", "entered"), (1, 3, "q1", "left"), (1, 4, "q1", "entered"),
         (2, 3, "q1", "left"), (2, 5, "q9", "entered"), (3, 3, "q1", "entered")]
+
+
+def test_copies_of_a_change_are_told_once(spark, busy_rows):
+    found = history.tag_history(catalog_df(spark, [("q1", ["a"])]), changes_df(spark, LOG))
+    assert sorted((r.seq, r.action, r.tags_after, r.changed) for r in found.collect()) == [
+        (1, "append", ["a", "x"], True), (2, "append", ["a", "x", "y"], True), (3, "overwrite", ["z"], True),
+        (4, "append", ["z", "x"], True), (5, "insert", ["y"], True)]
