@@ -3,8 +3,8 @@
 Single searches with literal parameters are row filters over the catalog:
 one stage, no shuffle.  A table of searches is answered in one job by
 joining each item's distinct tags to the query terms (broadcast after a size
-check); the earliest matched term is then computed inside the row, so no
-aggregation is needed and only the ranking shuffles.
+check), part by part of the catalog, and ranked there (see
+:mod:`tagloom.plans.places`).
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tagloom.functions.columns import contains_within_one, first_term
 from tagloom.plans.broadcast import join_small
 from tagloom.plans.ordinal import number_rows
+from tagloom.plans.places import in_parts, matches, rank_hits
 
 
 def _terms_literal(terms: list[str]) -> Column:
@@ -87,10 +88,16 @@ def with_tags(hits: DataFrame, catalog: DataFrame) -> DataFrame:
 def search_any_batch(catalog: DataFrame, queries: DataFrame) -> DataFrame:
     """Answer a whole table of any-of-terms searches, ranked within each query.
 
-    ``catalog`` is read twice: pass a stored table, not a long computation.
+    Hits are found, ranked and returned where their items are, so only the catalog is
+    shuffled.  ``catalog`` is read several times: pass a stored table, not a long computation.
     """
-    ranked = number_rows(search_any_hits(catalog, queries), ["query_id"], ["first_term", "item_id"])
-    return with_tags(ranked, catalog).select("query_id", "item_id", "tags", "first_term", "rank")
+    terms = query_terms(queries)
+    items = in_parts(catalog, matches(catalog.select(F.explode(F.array_distinct("tags")).alias("tag")), terms, "tag"))
+    tags = items.select("item_id", "part", "tags", F.explode_outer(F.array_distinct("tags")).alias("tag"))
+    # An item has one tag list, so grouping by it as well changes nothing.
+    hits = join_small(tags, terms, "tag").groupBy("query_id", "item_id", "part", "tags").agg(
+        F.min("pos").alias("grade"))
+    return rank_hits(hits).select("query_id", "item_id", "tags", F.col("grade").alias("first_term"), "rank")
 
 
 def related_items(catalog: DataFrame, item_id: str) -> DataFrame:

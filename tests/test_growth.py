@@ -4,13 +4,14 @@ import re
 
 import pytest
 
-from tagloom.operators import alerts, history, ranked
+from tagloom.operators import alerts, history, ranked, search
 from tests.conftest import catalog_df, changes_df
 
 ITEMS = [(f"q{i}", ["a b", f"t{i % 7}"]) for i in range(50)]
 SEARCHES = {
     "search_ranked": (ranked.search_ranked, "text string", ["a b", "t3 a"]),
     "search_ranked_top": (ranked.search_ranked_top, "text string", ["a b", "t3 a"]),
+    "search_any_batch": (search.search_any_batch, "terms array<string>", [["a b"], ["t3", "a b"]]),
 }
 
 
