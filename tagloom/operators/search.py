@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions.columns import contains_within_one, first_term
-from tagloom.plans.broadcast import join_small
+from tagloom.plans.broadcast import fits_broadcast, join_small
 from tagloom.plans.ordinal import number_rows
-from tagloom.plans.places import in_parts, matches, rank_hits
+from tagloom.plans.places import count_matches, in_parts, rank_hits
 
 
 def _terms_literal(terms: list[str]) -> Column:
@@ -92,12 +92,13 @@ def search_any_batch(catalog: DataFrame, queries: DataFrame) -> DataFrame:
     shuffled.  ``catalog`` is read several times: pass a stored table, not a long computation.
     """
     terms = query_terms(queries)
-    items = in_parts(catalog, matches(catalog.select(F.explode(F.array_distinct("tags")).alias("tag")), terms, "tag"))
-    tags = items.select("item_id", "part", "tags", F.explode_outer(F.array_distinct("tags")).alias("tag"))
-    # An item has one tag list, so grouping by it as well changes nothing.
-    hits = join_small(tags, terms, "tag").groupBy("query_id", "item_id", "part", "tags").agg(
-        F.min("pos").alias("grade"))
-    return rank_hits(hits).select("query_id", "item_id", "tags", F.col("grade").alias("first_term"), "rank")
+    few = fits_broadcast(terms)
+    tags = in_parts(catalog).select("*", F.explode_outer(F.array_distinct("tags")).alias("tag"))
+    found = tags.join(F.broadcast(terms) if few else terms, "tag")
+    hits = count_matches(found, few, "pos").select(
+        "query_id", "item_id", "part", "tags", F.col("pos").alias("grade"))
+    return rank_hits(hits, in_order=few).select(
+        "query_id", "item_id", "tags", F.col("grade").alias("first_term"), "rank")
 
 
 def related_items(catalog: DataFrame, item_id: str) -> DataFrame:
