@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.functions.columns import contains_within_one, first_term
+from tagloom.functions.columns import contains_within_one, first_held, first_term
 from tagloom.plans.broadcast import join_small
 from tagloom.plans.ordinal import number_rows
 from tagloom.plans.places import in_parts, matches, rank_hits
@@ -94,9 +94,12 @@ def search_any_batch(catalog: DataFrame, queries: DataFrame) -> DataFrame:
     terms = query_terms(queries)
     items = in_parts(catalog, matches(catalog.select(F.explode(F.array_distinct("tags")).alias("tag")), terms, "tag"))
     tags = items.select("item_id", "part", "tags", F.explode_outer(F.array_distinct("tags")).alias("tag"))
-    # An item has one tag list, so grouping by it as well changes nothing.
-    hits = join_small(tags, terms, "tag").groupBy("query_id", "item_id", "part", "tags").agg(
-        F.min("pos").alias("grade"))
+    asked = terms.groupBy(F.col("query_id").alias("q")).agg(
+        F.sort_array(F.collect_list(F.struct("pos", "tag")))["tag"].alias("terms"))
+    # Of the terms an item holds, the earliest stands for the pair, so pairs need no grouping.
+    found = join_small(join_small(tags, terms, "tag"), asked, F.col("query_id") == F.col("q"))
+    hits = found.where(first_held(F.col("terms"), "tags") == F.col("tag")).select(
+        "query_id", "item_id", "part", "tags", F.col("pos").alias("grade"))
     return rank_hits(hits).select("query_id", "item_id", "tags", F.col("grade").alias("first_term"), "rank")
 
 

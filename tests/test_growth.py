@@ -37,6 +37,14 @@ def test_hits_are_ranked_where_their_items_are(spark, name):
     assert got == list(enumerate(sorted(key for key, _ in ITEMS)[:len(got)], 1)) and len(got) >= 10
 
 
+def test_exact_hits_are_not_held_to_be_grouped(spark):
+    queries = spark.createDataFrame([(1, ["t3", None, "a b", "t3"]), (2, ["a b"])], "query_id bigint, terms array<string>")
+    found = search.search_any_batch(catalog_df(spark, ITEMS), queries)
+    assert not re.search(r"Aggregate[^\n]*tags#", found._jdf.queryExecution().executedPlan().toString())
+    got = {(r.query_id, r.item_id): r.first_term for r in found.collect()}
+    assert got == {(q, key): 1 if q == 2 or "t3" in tags else 3 for key, tags in ITEMS for q in (1, 2)}
+
+
 LOG = [(1, "q1", ["x"], False), (2, "q1", ["y"], False), (2, "q1", ["y"], False), (3, "q1", ["z"], True),
        (4, "q1", ["x"], False), (5, "q9", ["y"], False), (5, "q9", ["y"], False)]
 
