@@ -176,6 +176,24 @@ def test_a_late_change_reads_only_its_own_bucket_of_the_log(spark):
     assert as_dict(catalog_stream.current_catalog(spark, root, start)) == as_dict(want)
 
 
+def test_late_and_new_changes_are_folded_together(spark, monkeypatch):
+    folds_run = []
+    monkeypatch.setattr(catalog_stream, "fold_changes", lambda old, changes: folds_run.append(
+        sorted(r.item_id for r in old.collect())) or fold.fold_changes(old, changes))
+    start = catalog_df(spark, [(f"q{i:02d}", ["a"]) for i in range(30)])
+    source, root = _local(fresh_path(spark, "stream-src")), fresh_path(spark, "stream-state")
+    first = [(1, "q01", ["b"], False), (5, "q02", ["c"], False), (6, "q03", ["d"], False)]
+    second = [(2, "q02", ["x"], True), (5, "q02", ["c"], False), (7, "q03", ["e"], False), (8, "q99", ["n"], False)]
+    for i, part in enumerate([first, second]):
+        _write_part(spark, source, part, i + 1)
+    catalog_stream.start_catalog_stream(_stream(spark, source), start, root).awaitTermination()
+    got = as_dict(catalog_stream.current_catalog(spark, root, start))
+    assert got == as_dict(fold.fold_changes(start, changes_df(spark, sorted(first + second))))
+    assert got["q02"] == ["x", "c"] and len(got) == 31
+    # One fold a batch, of the items it touches.
+    assert folds_run == [["q01", "q02", "q03"], ["q02", "q03"]]
+
+
 def test_missing_table_is_an_error(spark, odd_dir):
     with pytest.raises(AnalysisException):
         streams.changes_stream(spark, f"{odd_dir}/none")
