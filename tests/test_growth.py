@@ -37,6 +37,21 @@ def test_hits_are_ranked_where_their_items_are(spark, name):
     assert got == list(enumerate(sorted(key for key, _ in ITEMS)[:len(got)], 1)) and len(got) >= 10
 
 
+@pytest.fixture
+def little_broadcast(spark):
+    """Searches are small enough to broadcast, but not their numbers of hits in every part."""
+    spark.conf.set("spark.tagloom.broadcastMaxBytes", 200)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.tagloom.broadcastMaxBytes")
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("name", ["search_ranked", "search_any_batch"])
+def test_hits_stay_with_their_items_however_many_searches(spark, little_broadcast, name):
+    test_hits_are_ranked_where_their_items_are(spark, name)
+
+
 def test_exact_hits_are_not_held_to_be_grouped(spark):
     queries = spark.createDataFrame([(1, ["t3", None, "a b", "t3"]), (2, ["a b"])], "query_id bigint, terms array<string>")
     found = search.search_any_batch(catalog_df(spark, ITEMS), queries)
