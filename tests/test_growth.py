@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tagloom.operators import alerts, history, ranked, search
+from tagloom.plans.places import in_parts
 from tests.conftest import catalog_df, changes_df
 
 ITEMS = [(f"q{i}", ["a b", f"t{i % 7}"]) for i in range(50)]
@@ -52,6 +54,15 @@ def test_hits_stay_with_their_items_however_many_searches(spark, little_broadcas
     test_hits_are_ranked_where_their_items_are(spark, name)
 
 
+def test_few_parts_of_the_catalog_meet_in_a_task(spark):
+    spark.conf.set("spark.tagloom.partHits", 10)
+    dealt = in_parts(catalog_df(spark, [(f"q{i}", ["a"]) for i in range(2000)]), 600)
+    spark.conf.unset("spark.tagloom.partHits")
+    tasks = dealt.groupBy(F.spark_partition_id().alias("task")).agg(F.countDistinct("part").alias("parts")).collect()
+    assert sum(t.parts for t in tasks) >= 50
+    assert max(t.parts for t in tasks) <= 2
+
+
 def test_exact_hits_are_not_held_to_be_grouped(spark):
     queries = spark.createDataFrame([(1, ["t3", None, "a b", "t3"]), (2, ["a b"])], "query_id bigint, terms array<string>")
     found = search.search_any_batch(catalog_df(spark, ITEMS), queries)
